@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 
 from ledgerline import schemas
 
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-KEY_TEXT = r"^ *[0-9]+ *$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+KEY_TEXT = r"^ *[0-9]+ *\z"
 
 
 def _col(c: str | Column) -> Column:

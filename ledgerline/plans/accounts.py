@@ -12,7 +12,7 @@ from ledgerline.functions import recode, trim_spaces
 from ledgerline.operators.activity import credit_debit_sums
 from ledgerline.operators.ranking import desc_nulls_lowest, top_per_key
 from ledgerline.plans.common import REPORT_DATE
-from ledgerline.plans.silver import silver_transactions_batch
+from ledgerline.plans.silver import silver_transactions_batch, with_layers
 from ledgerline.sources.tables import TXN_FEED, read_table
 
 # Quantile accuracy: rank error at most n / 10000, well inside 1% of the group.
@@ -139,3 +139,64 @@ def daily_active_customers_approx(spark: SparkSession, folder: str) -> DataFrame
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("active_customers"),
     )
+
+
+# Reference SQL (DuckDB) for the exact reports, over the layered prefix.
+LATEST_BALANCE_CTE = """balances AS (
+  SELECT account_id, customer_id, account_type, balance, txn_date AS balance_date, txn_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY txn_date DESC NULLS LAST, txn_id DESC NULLS LAST,
+           landed_at DESC NULLS LAST, balance DESC NULLS LAST, customer_id DESC NULLS LAST,
+           account_type DESC NULLS LAST) AS rn
+    FROM silver_transactions WHERE account_id IS NOT NULL AND txn_date IS NOT NULL) WHERE rn = 1)"""
+DUCK_CREDIT = "CAST(sum(CASE WHEN txn_type = 'CREDIT' THEN txn_amount ELSE 0 END) AS DECIMAL(22,2))"
+DUCK_DEBIT = "CAST(sum(CASE WHEN txn_type = 'DEBIT' THEN txn_amount ELSE 0 END) AS DECIMAL(22,2))"
+
+ACCOUNT_LATEST_BALANCE_SQL = with_layers(f", {LATEST_BALANCE_CTE}\nSELECT * FROM balances")
+DORMANT_ACCOUNTS_SQL = with_layers(f", {LATEST_BALANCE_CTE}\n" + """
+SELECT account_id, customer_id, balance_date, CAST(date_diff('day', balance_date, DATE '2026-01-15') AS INTEGER)
+       AS days_inactive
+FROM balances WHERE date_diff('day', balance_date, DATE '2026-01-15') > 180
+""")
+ACCOUNT_TYPE_BALANCES_SQL = with_layers(f", {LATEST_BALANCE_CTE}\n" + """
+SELECT account_type, count(*) AS accounts, count(balance) AS accounts_with_balance,
+       CAST(sum(balance) AS DECIMAL(20,2)) AS total_balance
+FROM balances GROUP BY account_type
+""")
+CREDIT_DEBIT_BY_ACCOUNT_SQL = with_layers(f"""
+SELECT account_id, count(*) AS txn_count, {DUCK_CREDIT} AS total_credit, {DUCK_DEBIT} AS total_debit,
+       min(txn_date) AS first_txn_date, max(txn_date) AS last_txn_date
+FROM silver_transactions WHERE account_id IS NOT NULL GROUP BY account_id
+""")
+CUSTOMER_MONTHLY_STATEMENT_SQL = with_layers(f"""
+SELECT customer_id, year_of_transaction, month_of_transaction, count(*) AS txn_count, {DUCK_CREDIT} AS credits,
+       {DUCK_DEBIT} AS debits, CAST({DUCK_CREDIT} - {DUCK_DEBIT} AS DECIMAL(23,2)) AS net
+FROM silver_transactions WHERE customer_id IS NOT NULL AND txn_date IS NOT NULL
+GROUP BY customer_id, year_of_transaction, month_of_transaction
+""")
+MONTHLY_FLOW_BY_CHANNEL_SQL = with_layers("""
+SELECT year_of_transaction, month_of_transaction, channel, txn_direction, count(*) AS txn_count,
+       CAST(sum(txn_amount) AS DECIMAL(20,2)) AS total_amount, count(DISTINCT customer_id) AS customers
+FROM silver_transactions WHERE txn_date IS NOT NULL
+GROUP BY year_of_transaction, month_of_transaction, channel, txn_direction
+""")
+CHANNEL_MIX_PER_CUSTOMER_SQL = with_layers("""
+SELECT customer_id, count(*) AS txn_count, count(*) FILTER (WHERE channel = 'Walk-In') AS walk_in_count,
+       count(*) FILTER (WHERE channel = 'Online') AS online_count,
+       CAST(count(*) FILTER (WHERE channel = 'Walk-In') AS DOUBLE) / count(*) AS walk_in_share
+FROM silver_transactions WHERE customer_id IS NOT NULL GROUP BY customer_id
+""")
+LATE_ARRIVAL_REPORT_SQL = with_layers("""
+SELECT landing_date, count(*) AS rows, count(txn_date) AS dated_rows, count(*) FILTER (WHERE lag_days > 2) AS late_rows,
+       CAST(max(lag_days) AS INTEGER) AS max_lag_days
+FROM (SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landing_date, txn_date,
+             date_diff('day', txn_date, CAST(timezone('UTC', landed_at) AS DATE)) AS lag_days
+      FROM silver_transactions)
+GROUP BY landing_date
+""")
+TXN_TYPE_MAPPING_REPORT_SQL = """
+SELECT txn_type AS raw_txn_type, clean AS cleaned_type, CASE WHEN clean = 'DEBIT' THEN 'out' ELSE 'in' END AS txn_direction,
+       rows
+FROM (SELECT txn_type, CASE upper(trim(txn_type, ' ')) WHEN 'DEBITT' THEN 'DEBIT' WHEN 'CREDIIT' THEN 'CREDIT'
+             ELSE upper(trim(txn_type, ' ')) END AS clean, count(*) AS rows
+      FROM account_txns GROUP BY txn_type)
+"""

@@ -62,3 +62,35 @@ def key_text_variants(spark: SparkSession, folder: str) -> DataFrame:
     per_key = texts.groupBy(F.col("key").alias("customer_id")).agg(
         F.count(F.lit(1)).alias("text_variants"), F.sum("n").alias("rows"))
     return per_key.where(F.col("text_variants") > 1)
+
+
+# Reference SQL (DuckDB) over the landed feed tables.
+DUPLICATE_TRANSACTION_ROWS_SQL = """
+SELECT account_id, customer_id, account_type, balance, txn_id, txn_date, txn_type, txn_amount, txn_channel,
+       count(*) AS copies, count(DISTINCT source_file) AS files, min(landed_at) AS first_landed_at,
+       max(landed_at) AS last_landed_at
+FROM account_txns
+GROUP BY account_id, customer_id, account_type, balance, txn_id, txn_date, txn_type, txn_amount, txn_channel
+HAVING count(*) > 1
+"""
+CONFLICTING_TXN_IDS_SQL = """
+SELECT txn_id, count(*) AS versions, CAST(sum(n) AS BIGINT) AS rows
+FROM (SELECT txn_id, count(*) AS n FROM account_txns WHERE txn_id IS NOT NULL
+      GROUP BY txn_id, account_id, customer_id, account_type, balance, txn_date, txn_type, txn_amount, txn_channel)
+GROUP BY txn_id HAVING count(*) > 1
+"""
+INGEST_FILE_AUDIT_SQL = """
+SELECT 'customers' AS feed, source_file, min(landed_at) AS landed_at, count(*) AS rows,
+       count(*) FILTER (WHERE customer_id IS NULL OR NOT regexp_full_match(customer_id, ' *[0-9]+ *')
+                        OR TRY_CAST(trim(customer_id, ' ') AS BIGINT) IS NULL) AS null_key_rows
+FROM customer_feed GROUP BY source_file
+UNION ALL
+SELECT 'transactions', source_file, min(landed_at), count(*), count(*) FILTER (WHERE customer_id IS NULL)
+FROM account_txns GROUP BY source_file
+"""
+KEY_TEXT_VARIANTS_SQL = """
+SELECT key AS customer_id, count(DISTINCT customer_id) AS text_variants, count(*) AS rows
+FROM (SELECT customer_id, CASE WHEN regexp_full_match(customer_id, ' *[0-9]+ *')
+                               THEN TRY_CAST(trim(customer_id, ' ') AS BIGINT) END AS key FROM customer_feed)
+WHERE key IS NOT NULL GROUP BY key HAVING count(DISTINCT customer_id) > 1
+"""

@@ -57,3 +57,26 @@ def bronze_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the transaction feed into the bronze transaction table and return it."""
     stream = bronze_transactions_frame(stream_table(spark, folder, TXN_FEED), LOAD_CLOCK)
     return publish_stream(spark, stream, "bronze_transactions", schemas.COMMENT_BRONZE_TRANSACTIONS)
+
+
+# Reference SQL (DuckDB, over the feed tables registered as views) for the two
+# bronze tables at the fixed load clock; also the first layer of later references.
+BRONZE_CUSTOMERS_SQL = """
+SELECT CASE WHEN regexp_full_match(customer_id, ' *[0-9]+ *') THEN TRY_CAST(trim(customer_id, ' ') AS BIGINT) END
+         AS customer_id,
+       trim(name, ' ') AS name, dob, trim(gender, ' ') AS gender, trim(city, ' ') AS city, join_date,
+       trim(status, ' ') AS status, trim(email, ' ') AS email, trim(phone_number, ' ') AS phone_number,
+       trim(preferred_channel, ' ') AS preferred_channel, trim(occupation, ' ') AS occupation,
+       trim(income_range, ' ') AS income_range, trim(risk_segment, ' ') AS risk_segment,
+       source_file, landed_at, TIMESTAMPTZ '2026-01-15 00:00:00+00' AS ingestion_time,
+       '20260115' AS customers_load_id
+FROM customer_feed
+"""
+
+BRONZE_TRANSACTIONS_SQL = """
+SELECT account_id, customer_id, trim(account_type, ' ') AS account_type, balance, txn_id,
+       trim(txn_date, ' ') AS txn_date, trim(txn_type, ' ') AS txn_type, txn_amount,
+       trim(txn_channel, ' ') AS txn_channel, source_file, landed_at,
+       TIMESTAMPTZ '2026-01-15 00:00:00+00' AS ingesttime, 20260115 AS accounts_load_id
+FROM account_txns
+"""

@@ -10,7 +10,7 @@ from ledgerline.functions import as_text
 from ledgerline.operators import history as scd
 from ledgerline.operators.ranking import desc_nulls_lowest, top_per_key
 from ledgerline.plans.common import publish
-from ledgerline.plans.silver import silver_customers_batch, silver_transactions_batch
+from ledgerline.plans.silver import silver_customers_batch, silver_transactions_batch, with_layers
 
 # Transaction change capture: key, sequences and the tie-breakers that make the
 # winner of a key (or of a key and sequence value) unique.
@@ -132,3 +132,94 @@ def customer_age_bands(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("customers"),
         F.avg("tenure_days").cast("double").alias("avg_tenure_days"),
     )
+
+
+# Reference SQL (DuckDB) for the keyed tables, over the layered prefix.
+def _duck_desc(columns: list[str]) -> str:
+    return ", ".join(f"{c} DESC NULLS LAST" for c in columns)
+
+
+DUCK_CUSTOMER_TEXT_TIES = _duck_desc([f"CAST({c} AS VARCHAR)" for c in schemas.CUSTOMER_COLUMNS])
+TXN_COLUMNS_KEY_FIRST = ("customer_id, account_id, account_type, balance, txn_id, txn_date, txn_type, txn_amount, "
+                         "txn_channel, source_file, landed_at, ingesttime, accounts_load_id, channel, "
+                         "month_of_transaction, year_of_transaction, day_of_transaction, txn_direction")
+LATEST_RECORD_CTE = f"""latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY join_date DESC NULLS LAST,
+                                 landed_at DESC NULLS LAST, {DUCK_CUSTOMER_TEXT_TIES}) AS rn
+    FROM silver_customers WHERE customer_id IS NOT NULL) WHERE rn = 1)"""
+
+TXN_CURRENT_PER_CUSTOMER_SQL = with_layers(f"""
+SELECT {TXN_COLUMNS_KEY_FIRST} FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY landed_at DESC NULLS LAST,
+         {_duck_desc(TXN_CURRENT_TIES)}) AS rn
+  FROM silver_transactions WHERE customer_id IS NOT NULL) WHERE rn = 1
+""")
+TXN_HISTORY_PER_CUSTOMER_SQL = with_layers(f"""
+SELECT {TXN_COLUMNS_KEY_FIRST}, account_id AS valid_from,
+       lead(account_id) OVER (PARTITION BY customer_id ORDER BY account_id) AS valid_to
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id, account_id ORDER BY {_duck_desc(TXN_BY_ACCOUNT_TIES)}) AS rn
+  FROM silver_transactions WHERE customer_id IS NOT NULL AND account_id IS NOT NULL) WHERE rn = 1
+""")
+TXN_HISTORY_BY_LANDING_SQL = with_layers(f"""
+SELECT {TXN_COLUMNS_KEY_FIRST}, landed_at AS valid_from,
+       lead(landed_at) OVER (PARTITION BY customer_id ORDER BY landed_at) AS valid_to
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id, landed_at ORDER BY {_duck_desc(TXN_BY_LANDING_TIES)}) AS rn
+  FROM silver_transactions WHERE customer_id IS NOT NULL AND landed_at IS NOT NULL) WHERE rn = 1
+""")
+LATEST_CUSTOMER_RECORD_SQL = with_layers(f", {LATEST_RECORD_CTE}\nSELECT * FROM latest")
+CUSTOMER_CURRENT_SQL = with_layers(f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY landed_at DESC NULLS LAST,
+                               {DUCK_CUSTOMER_TEXT_TIES}) AS rn
+  FROM silver_customers WHERE customer_id IS NOT NULL) WHERE rn = 1
+""")
+_SAME_AS_PREVIOUS = " AND ".join(
+    f"{c} IS NOT DISTINCT FROM lag({c}) OVER w" for c in schemas.CUSTOMER_COLUMNS)
+CUSTOMER_HISTORY_VERSIONS = f"""
+SELECT * EXCLUDE (rn, same_as_previous, has_previous), landed_at AS valid_from,
+       lead(landed_at) OVER (PARTITION BY customer_id ORDER BY landed_at) AS valid_to
+FROM (
+  SELECT *, {_SAME_AS_PREVIOUS} AS same_as_previous, lag(landed_at) OVER w IS NOT NULL AS has_previous
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, landed_at ORDER BY {DUCK_CUSTOMER_TEXT_TIES}) AS rn
+    FROM silver_customers WHERE customer_id IS NOT NULL AND landed_at IS NOT NULL)
+  WHERE rn = 1
+  WINDOW w AS (PARTITION BY customer_id ORDER BY landed_at))
+WHERE NOT (has_previous AND same_as_previous)
+"""
+CUSTOMER_HISTORY_SQL = with_layers(CUSTOMER_HISTORY_VERSIONS)
+CUSTOMER_CHANGE_LOG_SQL = with_layers(
+    ", versions AS (" + CUSTOMER_HISTORY_VERSIONS + "), pairs AS (SELECT customer_id, valid_from AS changed_at, "
+    + ", ".join(f"CAST(lag({c}) OVER w AS VARCHAR) AS old_{c}, CAST({c} AS VARCHAR) AS new_{c}"
+                for c in schemas.CUSTOMER_COLUMNS[1:])
+    + ", lag(valid_from) OVER w AS previous FROM versions WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from))\n"
+    + " UNION ALL ".join(
+        f"SELECT customer_id, changed_at, '{c}' AS column_name, old_{c} AS old_value, new_{c} AS new_value FROM pairs "
+        f"WHERE previous IS NOT NULL AND old_{c} IS DISTINCT FROM new_{c}" for c in schemas.CUSTOMER_COLUMNS[1:]))
+CHANGE_CAPTURE_EXCLUSIONS_SQL = with_layers("""
+SELECT 'txn_current_per_customer' AS target, 'null_key' AS reason, count(*) FILTER (WHERE customer_id IS NULL) AS rows
+FROM silver_transactions
+UNION ALL SELECT 'txn_current_per_customer', 'null_sequence',
+       count(*) FILTER (WHERE customer_id IS NOT NULL AND landed_at IS NULL) FROM silver_transactions
+UNION ALL SELECT 'txn_history_per_customer', 'null_key', count(*) FILTER (WHERE customer_id IS NULL)
+FROM silver_transactions
+UNION ALL SELECT 'txn_history_per_customer', 'null_sequence',
+       count(*) FILTER (WHERE customer_id IS NOT NULL AND account_id IS NULL) FROM silver_transactions
+UNION ALL SELECT 'customer_current', 'null_key', count(*) FILTER (WHERE customer_id IS NULL) FROM silver_customers
+UNION ALL SELECT 'customer_current', 'null_sequence',
+       count(*) FILTER (WHERE customer_id IS NOT NULL AND landed_at IS NULL) FROM silver_customers
+UNION ALL SELECT 'customer_history', 'null_key', count(*) FILTER (WHERE customer_id IS NULL) FROM silver_customers
+UNION ALL SELECT 'customer_history', 'null_sequence',
+       count(*) FILTER (WHERE customer_id IS NOT NULL AND landed_at IS NULL) FROM silver_customers
+""")
+CUSTOMER_AGE_BANDS_SQL = with_layers(f", {LATEST_RECORD_CTE}\n" + """
+SELECT CASE WHEN customer_age < 25 THEN 'under 25' WHEN customer_age < 35 THEN '25-34'
+            WHEN customer_age < 45 THEN '35-44' WHEN customer_age < 55 THEN '45-54'
+            WHEN customer_age < 65 THEN '55-64' ELSE '65+' END AS age_band,
+       gender, count(*) AS customers, CAST(avg(tenure_days) AS DOUBLE) AS avg_tenure_days
+FROM latest WHERE customer_age IS NOT NULL AND dob_out_of_range = false
+GROUP BY ALL
+""")

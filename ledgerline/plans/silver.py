@@ -23,6 +23,8 @@ from ledgerline.operators.quality import (
     rule_report,
 )
 from ledgerline.plans.bronze import (
+    BRONZE_CUSTOMERS_SQL,
+    BRONZE_TRANSACTIONS_SQL,
     bronze_customers_batch,
     bronze_customers_frame,
     bronze_transactions_batch,
@@ -210,3 +212,106 @@ def quarantined_customers(spark: SparkSession, folder: str) -> DataFrame:
     bad = silver_customers_batch(spark, folder).where(~F.col("is_valid"))
     return publish(spark, bad, "bad_data_silver")
 
+
+
+# Reference SQL (DuckDB) of the silver layer over the bronze layer, and the
+# layered prefix the other references start from.
+DUCK_MONEY = "TRY_CAST(CAST({c} AS VARCHAR) AS DECIMAL(10,2))"
+DUCK_DATE = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({c} AS DATE) END"
+DUCK_KEPT = (
+    "coalesce(lower(preferred_channel) IN ('mobile', 'online', 'atm', 'branch'), false)"
+    " AND coalesce(lower(income_range) IN ('low', 'medium', 'high', 'veryhigh'), false)"
+    " AND coalesce(lower(risk_segment) IN ('low', 'medium', 'high'), false)"
+)
+DUCK_PHONE = "regexp_replace(phone_number, '[^0-9]', '', 'g')"
+
+SILVER_CUSTOMERS_SQL = f"""
+SELECT customer_id, upper(name) AS name, {DUCK_DATE.format(c='dob')} AS dob,
+       CASE gender WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' WHEN 'X' THEN 'Cross' ELSE gender END AS gender,
+       upper(city) AS city, {DUCK_DATE.format(c='join_date')} AS join_date,
+       CASE WHEN status = 'null' THEN 'unknown' ELSE status END AS status,
+       lower(trim(email, ' ')) AS email, phone AS phone_number, upper(preferred_channel) AS preferred_channel,
+       upper(occupation) AS occupation, upper(income_range) AS income_range, upper(risk_segment) AS risk_segment,
+       source_file, landed_at, ingestion_time, customers_load_id,
+       (customer_id IS NOT NULL AND name IS NOT NULL AND dob IS NOT NULL AND gender IS NOT NULL
+        AND city IS NOT NULL AND join_date IS NOT NULL AND status IS NOT NULL AND email IS NOT NULL
+        AND phone IS NOT NULL AND preferred_channel IS NOT NULL AND occupation IS NOT NULL
+        AND income_range IS NOT NULL AND risk_segment IS NOT NULL) AS is_valid,
+       CAST(2026 - year({DUCK_DATE.format(c='dob')})
+            - CASE WHEN strftime({DUCK_DATE.format(c='dob')}, '%m%d') > '0115' THEN 1 ELSE 0 END AS BIGINT)
+         AS customer_age,
+       CAST(date_diff('day', {DUCK_DATE.format(c='join_date')}, DATE '2026-01-15') AS BIGINT) AS tenure_days,
+       ({DUCK_DATE.format(c='dob')} < DATE '1900-01-01' OR {DUCK_DATE.format(c='dob')} > DATE '2026-01-15')
+         AS dob_out_of_range
+FROM (SELECT *, CASE WHEN regexp_full_match({DUCK_PHONE}, '447[0-9]{{9}}') THEN {DUCK_PHONE} END AS phone
+      FROM bronze_customers WHERE {DUCK_KEPT})
+"""
+
+SILVER_TRANSACTIONS_SQL = f"""
+SELECT account_id, customer_id, upper(account_type) AS account_type, {DUCK_MONEY.format(c='balance')} AS balance,
+       txn_id, {DUCK_DATE.format(c='txn_date')} AS txn_date, clean_type AS txn_type,
+       {DUCK_MONEY.format(c='txn_amount')} AS txn_amount, upper(txn_channel) AS txn_channel, source_file, landed_at,
+       ingesttime, accounts_load_id,
+       CASE WHEN upper(txn_channel) IN ('ATM', 'BRANCH') THEN 'Walk-In' ELSE 'Online' END AS channel,
+       CAST(month({DUCK_DATE.format(c='txn_date')}) AS INTEGER) AS month_of_transaction,
+       CAST(year({DUCK_DATE.format(c='txn_date')}) AS INTEGER) AS year_of_transaction,
+       CAST(day({DUCK_DATE.format(c='txn_date')}) AS INTEGER) AS day_of_transaction,
+       CASE WHEN clean_type = 'DEBIT' THEN 'out' ELSE 'in' END AS txn_direction
+FROM (SELECT *, CASE upper(txn_type) WHEN 'DEBITT' THEN 'DEBIT' WHEN 'CREDIIT' THEN 'CREDIT'
+                ELSE upper(txn_type) END AS clean_type
+      FROM bronze_transactions)
+"""
+
+
+def with_layers(final: str) -> str:
+    """Prefix ``final`` with the bronze and silver layers as named subqueries."""
+    return (f"WITH bronze_customers AS ({BRONZE_CUSTOMERS_SQL}), bronze_transactions AS ({BRONZE_TRANSACTIONS_SQL}),"
+            f" silver_customers AS ({SILVER_CUSTOMERS_SQL}), silver_transactions AS ({SILVER_TRANSACTIONS_SQL})\n"
+            f"{final}")
+
+
+SILVER_CUSTOMERS_QUERY_SQL = with_layers("SELECT * FROM silver_customers")
+SILVER_TRANSACTIONS_QUERY_SQL = with_layers("SELECT * FROM silver_transactions")
+VALID_CUSTOMERS_SQL = with_layers("SELECT * FROM silver_customers WHERE is_valid")
+QUARANTINED_CUSTOMERS_SQL = with_layers("SELECT * FROM silver_customers WHERE NOT is_valid")
+CUSTOMER_RULE_REPORT_SQL = with_layers(" UNION ALL ".join(
+    f"SELECT '{r.name}' AS rule, '{r.column}' AS column_name, count(*) FILTER (WHERE {r.column} IS NULL) AS violations,"
+    f" count(*) AS rows_checked FROM silver_customers" for r in WARN_RULES))
+DOMAIN_FILTER_REPORT_SQL = with_layers("""
+SELECT 1 AS step, 'preferred_channel' AS filter_name, count(*) AS rows_in,
+       count(*) FILTER (WHERE NOT coalesce(lower(preferred_channel) IN ('mobile', 'online', 'atm', 'branch'), false))
+         AS rows_dropped,
+       count(*) FILTER (WHERE preferred_channel IS NULL) AS null_dropped
+FROM bronze_customers
+UNION ALL
+SELECT 2, 'income_range', count(*),
+       count(*) FILTER (WHERE NOT coalesce(lower(income_range) IN ('low', 'medium', 'high', 'veryhigh'), false)),
+       count(*) FILTER (WHERE income_range IS NULL)
+FROM bronze_customers WHERE coalesce(lower(preferred_channel) IN ('mobile', 'online', 'atm', 'branch'), false)
+UNION ALL
+SELECT 3, 'risk_segment', count(*),
+       count(*) FILTER (WHERE NOT coalesce(lower(risk_segment) IN ('low', 'medium', 'high'), false)),
+       count(*) FILTER (WHERE risk_segment IS NULL)
+FROM bronze_customers WHERE coalesce(lower(preferred_channel) IN ('mobile', 'online', 'atm', 'branch'), false)
+  AND coalesce(lower(income_range) IN ('low', 'medium', 'high', 'veryhigh'), false)
+""")
+CAST_NULL_REPORT_SQL = with_layers(f"""
+SELECT 'silver_transactions' AS table_name, 'balance' AS column_name, count(balance) AS non_null_in,
+       count(*) FILTER (WHERE balance IS NOT NULL AND {DUCK_MONEY.format(c='balance')} IS NULL) AS nulled
+FROM bronze_transactions
+UNION ALL SELECT 'silver_transactions', 'txn_amount', count(txn_amount),
+       count(*) FILTER (WHERE txn_amount IS NOT NULL AND {DUCK_MONEY.format(c='txn_amount')} IS NULL)
+FROM bronze_transactions
+UNION ALL SELECT 'silver_transactions', 'txn_date', count(txn_date),
+       count(*) FILTER (WHERE txn_date IS NOT NULL AND {DUCK_DATE.format(c='txn_date')} IS NULL)
+FROM bronze_transactions
+UNION ALL SELECT 'silver_customers', 'dob', count(dob),
+       count(*) FILTER (WHERE dob IS NOT NULL AND {DUCK_DATE.format(c='dob')} IS NULL)
+FROM bronze_customers WHERE {DUCK_KEPT}
+UNION ALL SELECT 'silver_customers', 'join_date', count(join_date),
+       count(*) FILTER (WHERE join_date IS NOT NULL AND {DUCK_DATE.format(c='join_date')} IS NULL)
+FROM bronze_customers WHERE {DUCK_KEPT}
+UNION ALL SELECT 'silver_customers', 'phone_number', count(phone_number),
+       count(*) FILTER (WHERE phone_number IS NOT NULL AND NOT regexp_full_match({DUCK_PHONE}, '447[0-9]{{9}}'))
+FROM bronze_customers WHERE {DUCK_KEPT}
+""")

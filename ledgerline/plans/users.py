@@ -44,3 +44,13 @@ def invalid_user_emails(spark: SparkSession, folder: str) -> DataFrame:
     """Users whose email fails the format check (NULL emails included)."""
     projection = users_projection_frame(read_table(spark, folder, USERS))
     return projection.where(~email_is_valid("email")).select("user_id", "email", "user_type")
+
+
+# Reference SQL (DuckDB) over the users table.
+DUCK_VALID_EMAIL = "coalesce(regexp_full_match(email, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\\.[a-zA-Z]{2,}'), false)"
+USERS_PROJECTION_SQL = "SELECT user_id, email, name, user_type FROM app_users"
+USER_EMAIL_REPORT_SQL = f"""
+SELECT user_type, count(user_id) AS total_count, count(*) FILTER (WHERE {DUCK_VALID_EMAIL}) AS count_valid_emails
+FROM app_users GROUP BY user_type
+"""
+INVALID_USER_EMAILS_SQL = f"SELECT user_id, email, user_type FROM app_users WHERE NOT {DUCK_VALID_EMAIL}"
