@@ -122,8 +122,14 @@ def silver_transactions_frame(bronze: DataFrame) -> DataFrame:
 
 
 def silver_customers_batch(spark: SparkSession, folder: str, as_of: dt.date = REPORT_DATE,
-                           clock: dt.datetime | None = LOAD_CLOCK) -> DataFrame:
-    return silver_customers_frame(bronze_customers_batch(spark, folder, clock), as_of)
+                           clock: dt.datetime | None = LOAD_CLOCK, enforce_key: bool = False) -> DataFrame:
+    """Silver customer rows computed from the feed, as input of reports.
+
+    The key guard belongs to publishing the silver table (``silver_customers``
+    and the pipeline); reports take the rows as the table defines them and
+    exclude NULL keys where their own definition says so.
+    """
+    return silver_customers_frame(bronze_customers_batch(spark, folder, clock), as_of, enforce_key=enforce_key)
 
 
 def silver_transactions_batch(spark: SparkSession, folder: str, clock: dt.datetime | None = LOAD_CLOCK) -> DataFrame:
