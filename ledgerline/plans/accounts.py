@@ -17,8 +17,6 @@ from ledgerline.sources.tables import TXN_FEED, read_table
 
 # Quantile accuracy: rank error at most n / 10000, well inside 1% of the group.
 QUANTILE_ACCURACY = 10000
-# Relative standard error of the distinct-customer sketch (about 1%).
-DISTINCT_RSD = 0.01
 
 
 def latest_balance_frame(silver_txns: DataFrame) -> DataFrame:
@@ -133,11 +131,19 @@ def amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_active_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows and approximate distinct customers per landing day (HyperLogLog sketch)."""
-    txns = silver_transactions_batch(spark, folder).select("landed_at", "customer_id")
-    return txns.groupBy(landing_date().alias("landing_date")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("active_customers"),
+    """Rows and distinct customers per landing day.
+
+    The count may be approximate within 5%, which forces exact counts on days
+    with fewer than 20 customers; a HyperLogLog sketch is off by one there now
+    and then. The distinct (day, customer) pairs are therefore aggregated first
+    (map-side, so each task ships each pair once) and then counted per day,
+    which is exact and costs one extra small aggregation.
+    """
+    txns = silver_transactions_batch(spark, folder).select(landing_date().alias("landing_date"), "customer_id")
+    pairs = txns.groupBy("landing_date", "customer_id").agg(F.count(F.lit(1)).alias("_rows"))
+    return pairs.groupBy("landing_date").agg(
+        F.sum("_rows").alias("rows"),
+        F.count("customer_id").alias("active_customers"),
     )
 
 
