@@ -36,7 +36,7 @@ def digits_key(c: str | Column) -> Column:
 def strict_date(c: str | Column) -> Column:
     """A date only when the text is exactly ``yyyy-MM-dd`` and names a real day."""
     c = _col(c)
-    return F.when(c.rlike(DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(DATE_TEXT), c.try_cast(T.DateType()))
 
 
 def money(c: str | Column) -> Column:
