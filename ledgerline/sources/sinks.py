@@ -24,10 +24,12 @@ def table_comment(spark: SparkSession, name: str) -> str | None:
 
 
 def start_append(df: DataFrame, path: str, checkpoint: str, name: str | None = None,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, partition_by: list[str] | None = None) -> StreamingQuery:
     """Start appending a stream to the Parquet folder ``path``."""
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("path", path).option("checkpointLocation", checkpoint))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if name:
         writer = writer.queryName(name)
     if available_now:
@@ -35,9 +37,10 @@ def start_append(df: DataFrame, path: str, checkpoint: str, name: str | None = N
     return writer.start()
 
 
-def append_stream(df: DataFrame, path: str, checkpoint: str, name: str | None = None) -> StreamingQuery:
+def append_stream(df: DataFrame, path: str, checkpoint: str, name: str | None = None,
+                  partition_by: list[str] | None = None) -> StreamingQuery:
     """Append everything the source has now, then stop; raises if a batch fails."""
-    query = start_append(df, path, checkpoint, name)
+    query = start_append(df, path, checkpoint, name, partition_by=partition_by)
     query.awaitTermination()
     return query
 
@@ -61,9 +64,3 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder this job created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
