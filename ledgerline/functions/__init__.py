@@ -16,9 +16,10 @@ from ledgerline.functions.cleaning import (
     strict_email_flag,
     trim_spaces,
     uk_mobile,
+    utc_date,
 )
 
 __all__ = [
     "age_in_years", "as_text", "days_between", "digits_key", "email_is_valid", "money",
-    "recode", "strict_date", "strict_email_flag", "trim_spaces", "uk_mobile",
+    "recode", "strict_date", "strict_email_flag", "trim_spaces", "uk_mobile", "utc_date",
 ]

@@ -84,6 +84,11 @@ def days_between(start: str | Column, as_of: dt.date) -> Column:
     return F.datediff(F.lit(as_of), _col(start)).cast(T.LongType())
 
 
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
+
+
 def as_text(c: str | Column) -> Column:
     """Text form of any value for ordering and change reports (dates as yyyy-MM-dd)."""
     return _col(c).cast(T.StringType())

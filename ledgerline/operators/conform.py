@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions import trim_spaces
+from ledgerline.functions import trim_spaces, utc_date
 
 
 def conform_columns(df: DataFrame, required: dict[str, T.DataType]) -> DataFrame:
@@ -45,9 +45,9 @@ def stamp_ingestion(
     clock: dt.datetime | None,
     load_id_type: T.DataType = T.StringType(),
 ) -> DataFrame:
-    """Add the ingestion timestamp and the processing day as a ``yyyyMMdd`` load id."""
+    """Add the ingestion timestamp and the processing day (UTC) as a ``yyyyMMdd`` load id."""
     now = clock_literal(clock)
     return df.withColumns({
         time_column: now,
-        load_id_column: F.date_format(now, "yyyyMMdd").cast(load_id_type),
+        load_id_column: F.date_format(utc_date(now), "yyyyMMdd").cast(load_id_type),
     })

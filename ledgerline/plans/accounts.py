@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
-from ledgerline.functions import recode, trim_spaces
+from ledgerline.functions import recode, trim_spaces, utc_date
 from ledgerline.operators.activity import credit_debit_sums
 from ledgerline.operators.ranking import desc_nulls_lowest, top_per_key
 from ledgerline.plans.common import REPORT_DATE
@@ -94,7 +94,8 @@ def channel_mix_per_customer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landing_date() -> Column:
-    return F.to_date(F.col("landed_at"))
+    """The UTC day a row's file landed."""
+    return utc_date("landed_at")
 
 
 def late_arrival_report(spark: SparkSession, folder: str, late_after_days: int = 2) -> DataFrame:

@@ -41,10 +41,11 @@ def apply_defaults(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job tables.
 
-    It is the session's ``spark.checkpoint.dir``; every executor must see it,
-    so a machine-local folder is never substituted here.
+    It is the session's ``spark.checkpoint.dir`` (or the folder given to
+    ``SparkContext.setCheckpointDir``); every executor must see it, so a
+    machine-local folder is never substituted here.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
