@@ -57,9 +57,11 @@ def fail_on_violation(df: DataFrame, rule: Rule, column: str) -> DataFrame:
     """Abort the whole update when any row violates ``rule``.
 
     The check is folded into the definition of ``column`` itself
-    (``coalesce(value, raise_error(...))`` for a not-NULL rule), so no later
-    filter or join condition can prune the offending rows before the check runs,
-    and every consumer of the column sees only checked values.
+    (``CASE WHEN rule THEN value ELSE raise_error(...) END``), so no later
+    filter or join condition can prune the offending rows before the check runs
+    (a pushed-down ``IS NOT NULL`` evaluates the check), and every consumer of
+    the column sees only checked values. Where the column is not used at all,
+    the check is pruned with it; publishing jobs always write the column.
     """
     message = f"quality rule '{rule.name}' failed"
     guarded = F.when(rule.ok(), F.col(column)).otherwise(F.raise_error(F.lit(message)).cast(df.schema[column].dataType))
