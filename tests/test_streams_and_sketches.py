@@ -64,3 +64,28 @@ def test_rule_metrics_sum_to_rule_report(spark, sf001):
         F.sum("violations").alias("v"), F.sum("rows_checked").alias("n"))
     report = {r.rule: (r.violations, r.rows_checked) for r in silver.customer_rule_report(spark, sf001).collect()}
     assert {r.rule: (r.v, r.n) for r in per_batch.collect()} == report
+
+
+def test_strict_load_drops_incomplete_rows_and_keeps_one_row_per_key(spark):
+    import datetime as dt
+
+    from ledgerline.session import run_folder
+
+    # Made-up customer rows for the test; the second file re-delivers key 1 with other values.
+    full = ["Ann", "1990-01-02", "m", "Leeds", "2020-05-06", "ACTIVE", "a@x.com", "447700900123", "mobile", "cook",
+            "low", "low"]
+    rows = [
+        ("1", *full, "f1.csv", dt.datetime(2024, 1, 1)),
+        ("2", *(["Bo", None] + full[2:]), "f1.csv", dt.datetime(2024, 1, 1)),
+        ("3", *(full[:5] + [None, None] + full[7:]), "f1.csv", dt.datetime(2024, 1, 1)),
+        ("1", *(["Ann B"] + full[1:]), "f2.csv", dt.datetime(2024, 2, 1)),
+    ]
+    columns = ["customer_id", "name", "dob", "gender", "city", "join_date", "status", "email", "phone_number",
+               "preferred_channel", "occupation", "income_range", "risk_segment", "source_file", "landed_at"]
+    folder = run_folder(spark, "strict_feed")
+    spark.createDataFrame(rows, columns).write.parquet(f"{folder}/customer_feed.parquet")
+    out = {r.customer_id: r for r in strict.bronze_customers_strict(spark, folder).collect()}
+    assert sorted(out) == [1, 3]
+    assert out[1].name == "Ann" and out[1].gender == "M" and out[1].status == "Active"
+    assert out[1].dob == dt.date(1990, 1, 2)
+    assert out[3].status is None
