@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Rule:
+    """A named data-quality rule: a SQL predicate that a good row satisfies."""
+
     name: str
     predicate: str
     column: str | None = None
@@ -27,6 +29,7 @@ class Rule:
 
 
 def not_null_rule(name: str, column: str) -> Rule:
+    """The rule that ``column`` is not NULL."""
     return Rule(name, f"`{column}` IS NOT NULL", column)
 
 

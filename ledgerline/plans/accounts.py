@@ -29,6 +29,7 @@ def latest_balance_frame(silver_txns: DataFrame) -> DataFrame:
 
 
 def account_latest_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Current balance of every account: the balance on its latest dated transaction."""
     return latest_balance_frame(silver_transactions_batch(spark, folder))
 
 

@@ -40,10 +40,12 @@ def bronze_transactions_frame(landed: DataFrame, clock: dt.datetime | None = Non
 
 
 def bronze_customers_batch(spark: SparkSession, folder: str, clock: dt.datetime | None = LOAD_CLOCK) -> DataFrame:
+    """Bronze customer rows computed from the whole customer feed."""
     return bronze_customers_frame(read_table(spark, folder, CUSTOMER_FEED), clock)
 
 
 def bronze_transactions_batch(spark: SparkSession, folder: str, clock: dt.datetime | None = LOAD_CLOCK) -> DataFrame:
+    """Bronze transaction rows computed from the whole transaction feed."""
     return bronze_transactions_frame(read_table(spark, folder, TXN_FEED), clock)
 
 

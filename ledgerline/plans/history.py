@@ -30,6 +30,7 @@ def customer_text_ties() -> list[Column]:
 
 
 def key_first(df: DataFrame, key: str = "customer_id") -> DataFrame:
+    """The same frame with ``key`` moved to the first column."""
     return df.select(key, *[c for c in df.columns if c != key])
 
 
@@ -67,27 +68,33 @@ def customer_history_frame(silver_customers: DataFrame) -> DataFrame:
 
 
 def txn_current_per_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the type 1 transaction table: the latest-landed row per customer."""
     return publish(spark, txn_current_frame(silver_transactions_batch(spark, folder)), "silver_accounts_transactions_scd1")
 
 
 def txn_history_per_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the type 2 transaction table versioned by account number."""
     return publish(spark, txn_history_frame(silver_transactions_batch(spark, folder)), "silver_accounts_transaction_scd2")
 
 
 def txn_history_by_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the type 2 transaction table versioned by landing time."""
     return publish(spark, txn_history_by_landing_frame(silver_transactions_batch(spark, folder)),
                    "silver_transactions_history_by_landing")
 
 
 def latest_customer_record(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per customer: the one with the latest join date."""
     return latest_record_frame(silver_customers_batch(spark, folder))
 
 
 def customer_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the type 1 customer dimension."""
     return publish(spark, customer_current_frame(silver_customers_batch(spark, folder)), "customer_current")
 
 
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the type 2 customer dimension."""
     return publish(spark, customer_history_frame(silver_customers_batch(spark, folder)), "customer_history")
 
 

@@ -57,6 +57,7 @@ def allowed(column: str, values: list[str]) -> Column:
 
 
 def keep_allowed_segments(df: DataFrame) -> DataFrame:
+    """Apply the three allowed-value filters in order (channel, income range, risk segment)."""
     for column, values in schemas.DOMAIN_FILTERS:
         df = df.where(allowed(column, values))
     return df
@@ -133,6 +134,7 @@ def silver_customers_batch(spark: SparkSession, folder: str, as_of: dt.date = RE
 
 
 def silver_transactions_batch(spark: SparkSession, folder: str, clock: dt.datetime | None = LOAD_CLOCK) -> DataFrame:
+    """Silver transaction rows computed from the whole transaction feed."""
     return silver_transactions_frame(bronze_transactions_batch(spark, folder, clock))
 
 

@@ -14,6 +14,7 @@ REPORT_TABLE = "sample_aggregation_users"
 
 
 def users_projection_frame(users: DataFrame) -> DataFrame:
+    """The four user columns the email report needs."""
     return users.select(*USER_COLUMNS)
 
 
@@ -26,10 +27,12 @@ def email_report_frame(projection: DataFrame) -> DataFrame:
 
 
 def users_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the users projection table."""
     return publish(spark, users_projection_frame(read_table(spark, folder, USERS)), "sample_users")
 
 
 def user_email_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish users and well-formed emails per user type."""
     report = email_report_frame(users_projection_frame(read_table(spark, folder, USERS)))
     return publish(spark, report, REPORT_TABLE)
 

@@ -19,6 +19,7 @@ def register_table(spark: SparkSession, name: str, path: str, comment: str | Non
 
 
 def table_comment(spark: SparkSession, name: str) -> str | None:
+    """The comment of catalog table ``name``, if any."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Comment'").collect()
     return rows[0]["data_type"] if rows else None
 

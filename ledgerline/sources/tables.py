@@ -10,6 +10,7 @@ USERS = "app_users"
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where table ``name`` of ``folder`` is stored."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
