@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.functions import digits_key
+from ledgerline.functions.cleaning import KEY_TEXT
 from ledgerline.sources.tables import CUSTOMER_FEED, TXN_FEED, read_table
 
 
@@ -39,10 +40,14 @@ def conflicting_txn_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_file_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Per landed file of both feeds: landing time, rows and rows without a usable key."""
+    """Per landed file of both feeds: landing time, rows and rows without a usable key.
+
+    A customer row lacks a usable key when its key text is NULL or is not
+    ASCII digits with optional surrounding spaces.
+    """
     customers = read_table(spark, folder, CUSTOMER_FEED).select(
         F.lit("customers").alias("feed"), "source_file", "landed_at",
-        digits_key("customer_id").isNull().alias("_no_key"))
+        ~F.coalesce(F.col("customer_id").rlike(KEY_TEXT), F.lit(False)).alias("_no_key"))
     txns = read_table(spark, folder, TXN_FEED).select(
         F.lit("transactions").alias("feed"), "source_file", "landed_at",
         F.col("customer_id").isNull().alias("_no_key"))
@@ -81,8 +86,8 @@ GROUP BY txn_id HAVING count(*) > 1
 """
 INGEST_FILE_AUDIT_SQL = """
 SELECT 'customers' AS feed, source_file, min(landed_at) AS landed_at, count(*) AS rows,
-       count(*) FILTER (WHERE customer_id IS NULL OR NOT regexp_full_match(customer_id, ' *[0-9]+ *')
-                        OR TRY_CAST(trim(customer_id, ' ') AS BIGINT) IS NULL) AS null_key_rows
+       count(*) FILTER (WHERE customer_id IS NULL OR NOT regexp_full_match(customer_id, ' *[0-9]+ *'))
+         AS null_key_rows
 FROM customer_feed GROUP BY source_file
 UNION ALL
 SELECT 'transactions', source_file, min(landed_at), count(*), count(*) FILTER (WHERE customer_id IS NULL)
