@@ -47,7 +47,7 @@ def ingest_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """
     customers = read_table(spark, folder, CUSTOMER_FEED).select(
         F.lit("customers").alias("feed"), "source_file", "landed_at",
-        ~F.coalesce(F.col("customer_id").rlike(KEY_TEXT), F.lit(False)).alias("_no_key"))
+        (~F.coalesce(F.col("customer_id").rlike(KEY_TEXT), F.lit(False))).alias("_no_key"))
     txns = read_table(spark, folder, TXN_FEED).select(
         F.lit("transactions").alias("feed"), "source_file", "landed_at",
         F.col("customer_id").isNull().alias("_no_key"))
