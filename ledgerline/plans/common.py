@@ -19,7 +19,7 @@ def publish(spark: SparkSession, df: DataFrame, table: str, comment: str | None
             partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a fresh table under the shared root and return it as read back."""
     path = f"{run_folder(spark, table)}/table"
-    sinks.overwrite(df, path, partition_by)
+    sinks.write_new(df, path, partition_by)
     sinks.register_table(spark, table, path, comment)
     return spark.read.parquet(path)
 

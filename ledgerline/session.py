@@ -7,8 +7,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every ledgerline job relies on: UTC wall-clock semantics for landing
-# times, adaptive execution for runtime join selection and skewed keys.
+# times, adaptive execution for runtime join selection and skewed keys. The web
+# UI is off unless a caller turns it on.
 SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -33,7 +35,7 @@ def build_session(master: str | None = None, app_name: str = "ledgerline", conf:
 def apply_defaults(spark: SparkSession) -> None:
     """Set the runtime SQL settings the jobs rely on in an existing session."""
     for key, value in SESSION_DEFAULTS.items():
-        if key.startswith("spark.sql.streaming.stateStore"):
+        if not key.startswith("spark.sql.") or key.startswith("spark.sql.streaming.stateStore"):
             continue
         spark.conf.set(key, value)
 

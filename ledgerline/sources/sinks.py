@@ -2,7 +2,7 @@
 
 A streaming append goes through Spark's file sink, whose commit log makes each
 micro-batch visible exactly once (a failed batch exposes nothing, a replayed
-one is not duplicated). A batch refresh overwrites the folder.
+one is not duplicated). A batch result is written to a new folder.
 """
 
 from __future__ import annotations
@@ -51,9 +51,9 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df`` (a batch refresh)."""
-    writer = df.write.mode("overwrite")
+def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as a new table at ``path``; an existing table there is never replaced."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

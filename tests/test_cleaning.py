@@ -58,6 +58,7 @@ def test_money_rounds_shortest_text_half_away_from_zero(spark):
 
 
 def test_uk_mobile(spark):
+    # Made-up numbers for the test, in the range set aside for fiction.
     df = one_column(spark, ["+44 7700-900123", "07700 900123", "442079460000", "abc", "(+44) 7700-900-123", None])
     assert values(df.select(uk_mobile("v"))) == ["447700900123", None, None, None, "447700900123", None]
 
