@@ -16,20 +16,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import matching_rows, mix, row_blocks, row_keys, staged, words
 
 SHINGLE = 5
 SIMILARITY = 0.8
-# 24 bands of 4 components miss a pair of similarity 0.8 with a probability of 3 in a million.
-BANDS, BAND_SIZE = 24, 4
-COMPONENTS = BANDS * BAND_SIZE
+# 38 bands of 6 components miss a pair of similarity 0.8 with a probability of 1 in 100,000; of pairs of similarity 0.4,
+# such as texts that share a long passage, 1 in 7 is compared.
+BANDS, BAND_SIZE = 38, 6
+COMPONENTS = 384
+# Pairs whose signatures agree in fewer components than this many standard deviations below the mean are not similar.
+CERTAIN = 4.3
 LEADER_GROWTH = 16
 BLOCK_ROWS = 2_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_FACTORS = mix(np.arange(1, SHINGLE + 3, dtype=np.uint64)) | np.uint64(1)
+_FACTORS = mix(np.arange(1, max(SHINGLE, BAND_SIZE) + 3, dtype=np.uint64)) | np.uint64(1)
 
 
 def shingle_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -104,16 +107,35 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, texts in row_blocks(batch["text"], rows=BLOCK_ROWS):
             row, shingles, counts, digests = shingle_counts(texts)
-            parts = signatures(row, shingles, counts, len(texts)).view(np.uint64).reshape(-1, BANDS, BAND_SIZE)
-            bands = mix((mix(parts) * _FACTORS[:BAND_SIZE]).sum(axis=2) + np.arange(BANDS, dtype=np.uint64))
+            parts = mix(signatures(row, shingles, counts, len(texts)).view(np.uint64))
+            grouped = parts[:, :BANDS * BAND_SIZE].reshape(-1, BANDS, BAND_SIZE)
+            bands = mix((grouped * _FACTORS[:BAND_SIZE]).sum(axis=2) + np.arange(BANDS, dtype=np.uint64))
+            # Four bits of each component, 16 to a number, are enough to estimate the similarity of a pair.
+            outline = ((parts & np.uint64(15)).reshape(len(texts), -1, 16) << np.arange(0, 64, 4, dtype=np.uint64)).sum(
+                axis=2)
             bare = np.bincount(row, minlength=len(texts)) == 0
             lists = pa.ListArray.from_arrays(
                 np.concatenate([[0], np.cumsum(np.where(bare, 0, BANDS))]).astype(np.int32),
                 pa.array(bands[~bare].ravel().view(np.int64)))
             own = batch.slice(start, len(texts))
             yield pa.RecordBatch.from_arrays(
-                [own["key"], own["key2"], own["doc_id"], own["written"], pa.array(digests.view(np.int64)), lists],
-                ["key", "key2", "doc_id", "written", "digest", "bands"])
+                [own["key"], own["key2"], own["doc_id"], own["written"], pa.array(digests.view(np.int64)), lists,
+                 pa.ListArray.from_arrays(np.arange(0, outline.size + 1, COMPONENTS // 16, dtype=np.int32),
+                                          pa.array(outline.ravel().view(np.int64)))],
+                ["key", "key2", "doc_id", "written", "digest", "bands", "outline"])
+
+
+def _may_be_similar(one: Column, other: Column, similarity: float) -> Column:
+    """Whether two outlines agree in as many components as texts of ``similarity`` do at least."""
+    agree = similarity + (1 - similarity) / 16
+    least = COMPONENTS * agree - CERTAIN * (COMPONENTS * agree * (1 - agree)) ** 0.5
+    differ = F.lit(0)
+    for n in range(COMPONENTS // 16):
+        bits = one[n].bitwiseXOR(other[n])
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        differ = differ + F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    return differ <= COMPONENTS - least
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -152,7 +174,7 @@ def connected(edges: DataFrame) -> DataFrame:
         before = now
 
 
-def _linked(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame | None:
+def _linked(members: DataFrame, outlines: DataFrame, texts: DataFrame, similarity: float) -> DataFrame | None:
     """Roots of all nodes that links within buckets connect. ``members``: ``bucket``, ``node`` and its ``size``."""
     roots, edges, low, high = None, None, 0, 1
     order = Window.partitionBy("bucket").orderBy("node")
@@ -163,13 +185,16 @@ def _linked(members: DataFrame, texts: DataFrame, similarity: float) -> DataFram
         else:
             left = left.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
             spans = left.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b")
-            left = staged(left.join(spans.select("bucket"), "bucket"), "near_open_buckets")
+            left = staged(left.join(spans.select("bucket"), "bucket").join(outlines, "node"), "near_open_buckets")
             if left.isEmpty():
                 return roots
         leaders = left.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= high).where(
-            F.col("nth") > low).select("bucket", F.col("node").alias("leader"), F.col("root").alias("leader_root"))
-        pairs = left.join(leaders, "bucket").where("node > leader and root != leader_root").select(
-            "leader", "node").distinct()
+            F.col("nth") > low).select("bucket", F.struct("node", "root", *(["outline"] if roots is not None else [])).alias("to"))
+        wanted = (left["bucket"] == leaders["bucket"]) & (left["node"] > F.col("to.node")) & (
+            left["root"] != F.col("to.root"))
+        if roots is not None:  # the first leaders are few; afterwards most pairs left are too different to be read
+            wanted &= _may_be_similar(left["outline"], F.col("to.outline"), similarity)
+        pairs = left.join(leaders, wanted).select(F.col("to.node").alias("leader"), "node").distinct()
         found = staged(_verified(pairs, texts, similarity), "near_edges")
         edges = found if edges is None else edges.unionByName(found)
         roots = connected(edges)
@@ -189,21 +214,23 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     rows = staged(docs.select(
         *row_keys(docs), F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"),
         F.xxhash64(text).alias("written")).mapInArrow(
-        _sign, "key long, key2 long, doc_id long, written long, digest long, bands array<long>"
+        _sign, "key long, key2 long, doc_id long, written long, digest long, bands array<long>, "
+        "outline array<long>"
     ).withColumn("row", F.monotonically_increasing_id()), "near_signatures")
     # Without words only the text as written tells texts apart.
     same = ["digest", F.when(F.size("bands") == 0, F.col("written")).otherwise(F.lit(0)).alias("other")]
     best = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
     nodes = staged(rows.select("*", *same[1:]).groupBy("digest", "other").agg(
-        F.min(F.struct("key", "key2", "bands")).alias("first"), F.min(best).alias("best"), F.count("*").alias("copies")
+        F.min(F.struct("key", "key2", "bands", "outline")).alias("first"), F.min(best).alias("best"), F.count("*").alias("copies")
     ).select("digest", "other", F.col("first.key").alias("node"), F.col("first.key2").alias("key2"), "first.bands",
-             "best", "copies"), "near_nodes")
+             "first.outline", "best", "copies"), "near_nodes")
     entries = nodes.select("node", "key2", F.explode("bands").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = staged(entries.join(sizes, "bucket"), "near_buckets")
     wanted = members.select(F.col("node").alias("key"), "key2").distinct()
     texts = staged(matching_rows(docs, wanted).select(F.col("key").alias("node"), "doc.text"), "near_texts")
-    roots = _linked(members.drop("key2"), texts, similarity)
+    roots = _linked(
+        members.select("node", "bucket", "size"), nodes.select("node", "outline"), texts, similarity)
     classes = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     whole = classes.groupBy("root").agg(F.min("best").alias("head"), F.sum("copies").alias("class_size"))
     classes = classes.select("digest", "other", "root").join(whole, "root")
