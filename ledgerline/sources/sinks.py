@@ -12,10 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def register_table(spark: SparkSession, name: str, path: str, comment: str | None = None) -> None:
-    """Point catalog table ``name`` at the Parquet folder ``path``, with a comment."""
+    """Point catalog table ``name`` at the Parquet folder ``path``, with a comment and all its partitions."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     comment_clause = f"COMMENT '{comment}'" if comment else ""
     spark.sql(f"CREATE TABLE {name} USING parquet {comment_clause} LOCATION '{path}'")
+    if any(column.isPartition for column in spark.catalog.listColumns(name)):
+        spark.sql(f"MSCK REPAIR TABLE {name}")
 
 
 def table_comment(spark: SparkSession, name: str) -> str | None:
@@ -46,11 +48,6 @@ def append_stream(df: DataFrame, path: str, checkpoint: str, name: str | None =
     return query
 
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """Read a published folder; a streaming sink folder shows committed batches only."""
-    return spark.read.parquet(path)
-
-
 def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as a new table at ``path``; an existing table there is never replaced."""
     writer = df.write.mode("errorifexists")

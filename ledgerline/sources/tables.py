@@ -15,20 +15,8 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A whole table of ``folder`` (one Parquet dataset per table name).
-
-    A table stored as a few unsplittable files (one Parquet row group, say)
-    scans in very few tasks, and every row-level cleaning step after it would
-    run there too. When the scan has at most a quarter as many partitions as
-    the cluster has cores, its rows are spread round-robin over all cores
-    (deterministically, so a lost task recomputes the same rows); tables big
-    enough to split are returned as scanned.
-    """
-    df = spark.read.parquet(table_path(folder, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 4 <= cores:
-        df = df.repartition(cores)
-    return df
+    """A whole table of ``folder`` (one Parquet dataset per table name), as it is scanned."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
