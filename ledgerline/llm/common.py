@@ -25,7 +25,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 def row_keys(docs: DataFrame) -> list[Column]:
     """``key`` and ``key2``: two 64-bit hashes of a row's ``doc_id`` and ``text`` that find the row again."""
-    return [F.xxhash64(docs["doc_id"], docs["text"]).alias("key"), F.xxhash64(docs["text"], docs["doc_id"]).alias("key2")]
+    doc_id, text = docs["doc_id"], docs["text"]
+    return [F.xxhash64(doc_id, text).alias("key"), F.xxhash64(text, doc_id).alias("key2")]
 
 
 def matching_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:

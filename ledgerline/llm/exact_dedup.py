@@ -26,7 +26,8 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     """Group rows of ``docs`` (``doc_id``, ``text``) whose texts are equal apart from white space.
 
     Returns one row per input row: ``doc_id``, ``keep_id`` (the row that stays: most characters, then smallest
-    ``doc_id``, NULL last), ``group_size``, ``kept``, ``text_sha256`` of the text without white space, and the row's ``key`` and ``key2``. Rows that
+    ``doc_id``, NULL last), ``group_size``, ``kept``, ``text_sha256`` of the text without white space, and the
+    row's ``key`` and ``key2``. Rows that
     are repeated whole count as copies, and exactly one row of a group is kept. Other columns are ignored; an empty
     table gives an empty result.
     """

@@ -203,7 +203,8 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame
     html gives an empty text; pages without a host are read by their own markup alone; repeated rows count as pages
     of their own; other columns are ignored.
     """
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), site_of(F.col("url")).alias("site"))
+    rows = pages.select(
+        "page_id", "url", F.coalesce("html", F.lit("")).alias("html"), site_of(F.col("url")).alias("site"))
     templates = deduce_templates(rows, min_pages)
     # Only hosts whose template holds text outside articles change how a page is read; the rest need no join partner.
     constant = staged(templates.groupBy("site").agg(

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerline.llm.common import WORD_BYTES, row_blocks, text_buffer, words
+from ledgerline.llm.common import row_blocks, text_buffer, words
 
 # Phrases that name a licence wherever their words stand consecutively, with their labels.
 PHRASES = {
@@ -157,7 +157,7 @@ class LicenseScanner:
                 if word is None:
                     raise ValueError("a template must begin with mandatory or optional wording")
                 self.starts.setdefault(int(_word_hash(word)), []).append((made, label))
-        # Only where its second or third mandatory word may follow is an automaton worth starting.
+        # Automata start only at words that one of them begins with.
         self.anchors = np.array(sorted(self.starts), np.uint64)
 
     def scan(self, texts: pa.Array) -> dict[str, list]:

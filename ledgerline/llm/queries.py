@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import exact_dedup, fingerprints, html_text, licenses, line_dedup, mixing, near_dedup, packing, quality, warc
+from ledgerline.llm import (exact_dedup, fingerprints, html_text, licenses, line_dedup, mixing, near_dedup, packing,
+                            quality, warc)
 from ledgerline.session import run_folder
 
 
