@@ -6,8 +6,10 @@ point. Two texts agree in a component with the probability of their weighted Jac
 joint counts). Points later than a text needs are never drawn, so long texts cost little more than reading them.
 
 Bands of components bring candidates together. Within a band's bucket members are compared with one leader, not with
-each other; comparisons go on with more leaders only where a bucket still spans several groups, until each of its
-pairs is decided. Every link is checked on the shingles of both whole texts.
+each other; comparisons go on only where a bucket still spans several groups, until each of its pairs is decided.
+There, shingles that no other open text holds bound the similarity a text can reach, which settles most pairs unread;
+texts with the fewest of them lead, as they are the likeliest to link others. Every link is checked on the shingles
+of both whole texts.
 """
 
 from __future__ import annotations
@@ -29,7 +31,8 @@ BANDS, BAND_SIZE = 38, 6
 COMPONENTS = 384
 # Pairs whose signatures agree in fewer components than this many standard deviations below the mean are not similar.
 CERTAIN = 4.3
-LEADER_GROWTH = 16
+# In buckets that one leader doesn't settle, so many lead next, and then so many times more in each turn.
+LEADERS, LEADER_GROWTH = 8, 256
 BLOCK_ROWS = 2_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = mix(np.arange(1, max(SHINGLE, BAND_SIZE) + 3, dtype=np.uint64)) | np.uint64(1)
@@ -110,9 +113,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = mix(signatures(row, shingles, counts, len(texts)).view(np.uint64))
             grouped = parts[:, :BANDS * BAND_SIZE].reshape(-1, BANDS, BAND_SIZE)
             bands = mix((grouped * _FACTORS[:BAND_SIZE]).sum(axis=2) + np.arange(BANDS, dtype=np.uint64))
-            # Four bits of each component, 16 to a number, are enough to estimate the similarity of a pair.
-            outline = ((parts & np.uint64(15)).reshape(len(texts), -1, 16) << np.arange(0, 64, 4, dtype=np.uint64)).sum(
-                axis=2)
+            # One bit of each component, 64 to a number, is enough to estimate the similarity of a pair.
+            outline = ((parts & np.uint64(1)).reshape(len(texts), -1, 64) << np.arange(64, dtype=np.uint64)).sum(axis=2)
             bare = np.bincount(row, minlength=len(texts)) == 0
             lists = pa.ListArray.from_arrays(
                 np.concatenate([[0], np.cumsum(np.where(bare, 0, BANDS))]).astype(np.int32),
@@ -120,21 +122,19 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = batch.slice(start, len(texts))
             yield pa.RecordBatch.from_arrays(
                 [own["key"], own["key2"], own["doc_id"], own["written"], pa.array(digests.view(np.int64)), lists,
-                 pa.ListArray.from_arrays(np.arange(0, outline.size + 1, COMPONENTS // 16, dtype=np.int32),
-                                          pa.array(outline.ravel().view(np.int64)))],
-                ["key", "key2", "doc_id", "written", "digest", "bands", "outline"])
+                 pa.ListArray.from_arrays(np.arange(0, outline.size + 1, COMPONENTS // 64, dtype=np.int32),
+                                          pa.array(outline.ravel().view(np.int64))),
+                 pa.array(np.bincount(row, counts, minlength=len(texts)).astype(np.int64))],
+                ["key", "key2", "doc_id", "written", "digest", "bands", "outline", "weight"])
 
 
 def _may_be_similar(one: Column, other: Column, similarity: float) -> Column:
     """Whether two outlines agree in as many components as texts of ``similarity`` do at least."""
-    agree = similarity + (1 - similarity) / 16
+    agree = similarity + (1 - similarity) / 2
     least = COMPONENTS * agree - CERTAIN * (COMPONENTS * agree * (1 - agree)) ** 0.5
     differ = F.lit(0)
-    for n in range(COMPONENTS // 16):
-        bits = one[n].bitwiseXOR(other[n])
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
-        differ = differ + F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    for n in range(COMPONENTS // 64):
+        differ = differ + F.bit_count(one[n].bitwiseXOR(other[n]))
     return differ <= COMPONENTS - least
 
 
@@ -158,7 +158,6 @@ def connected(edges: DataFrame) -> DataFrame:
     neighbours, until every node hangs on its root; this takes few rounds and never gathers a component.
     """
     links = edges.select(F.greatest("leader", "node").alias("high"), F.least("leader", "node").alias("low"))
-    before = None
     while True:
         both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
         smallest = both.groupBy("high").agg(F.least(F.min("low"), F.first("high")).alias("smallest"))
@@ -168,36 +167,71 @@ def connected(edges: DataFrame) -> DataFrame:
         small = large.join(smallest, "high").select(F.inline(F.array(
             F.struct("high", F.col("smallest").alias("low")), F.struct(F.col("low").alias("high"), F.col("smallest").alias("low")))))
         links = staged(small.where("high != low").distinct(), "near_links")
-        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()
-        if now == before:
+        ends = links.select(F.inline(F.array(
+            F.struct(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+            F.struct(F.col("low").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))))
+        if ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty():
             return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
-        before = now
 
 
-def _linked(members: DataFrame, outlines: DataFrame, texts: DataFrame, similarity: float) -> DataFrame | None:
-    """Roots of all nodes that links within buckets connect. ``members``: ``bucket``, ``node`` and its ``size``."""
-    roots, edges, low, high = None, None, 0, 1
-    order = Window.partitionBy("bucket").orderBy("node")
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, texts in row_blocks(batch["text"], rows=BLOCK_ROWS):
+            row, shingles, counts, _ = shingle_counts(texts)
+            yield pa.RecordBatch.from_arrays(
+                [batch["node"].slice(start, len(texts)).take(pa.array(row)), pa.array(shingles.view(np.int64)),
+                 pa.array(counts)], ["node", "shingle", "times"])
+
+
+def _within_reach(nodes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The ``nodes`` that may be similar to another one of them, with ``reach``: how many shingles others hold too."""
+    held = texts.join(nodes.select("node"), "node").mapInArrow(_shingle_rows, "node long, shingle long, times long")
+    private = held.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("node").alias("node"), F.min("times").alias("times")
+    ).where("holders = 1").groupBy("node").agg(F.sum("times").alias("private"))
+    return nodes.join(private, "node", "left").withColumn(
+        "reach", F.col("weight") - F.coalesce("private", F.lit(0))).drop("private").where(
+        F.col("reach") / F.col("weight") >= similarity)
+
+
+def _open_buckets(members: DataFrame, roots: DataFrame, decided: int = 0) -> DataFrame:
+    """Members, with their ``root``, of buckets that span several groups and hold more than ``decided`` leaders."""
+    rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    spans = rooted.groupBy("bucket").agg(
+        F.min("root").alias("a"), F.max("root").alias("b"), F.count("*").alias("size")
+    ).where((F.col("a") != F.col("b")) & (F.col("size") > decided + 1))
+    return rooted.join(spans.select("bucket"), "bucket")
+
+
+def _linked(members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Roots of all nodes that links within buckets connect. ``members``: ``bucket``, ``node`` and its ``leader``."""
+    pairs = members.where("node != leader").select("leader", "node").distinct()
+    roots = connected(staged(_verified(pairs, texts, similarity), "near_edges"))
+    unsettled = staged(_open_buckets(members.select("bucket", "node"), roots).drop("root"), "near_open_buckets")
+    if unsettled.isEmpty():
+        return roots
+    facts = staged(_within_reach(
+        nodes.join(unsettled.select("node").distinct(), "node"), texts, similarity), "near_within_reach")
+    central = Window.partitionBy("bucket").orderBy(F.desc("share"), "node")
+    ranked = staged(unsettled.join(facts.select("node", (F.col("reach") / F.col("weight")).alias("share")), "node").select(
+        "bucket", "node", F.row_number().over(central).alias("nth")), "near_ranked")
+    low, high = 0, LEADERS
     while True:
-        left = members.where(F.col("size") > low + 1)
-        if roots is None:
-            left = left.withColumn("root", F.col("node"))
-        else:
-            left = left.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            spans = left.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b")
-            left = staged(left.join(spans.select("bucket"), "bucket").join(outlines, "node"), "near_open_buckets")
-            if left.isEmpty():
-                return roots
-        leaders = left.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= high).where(
-            F.col("nth") > low).select("bucket", F.struct("node", "root", *(["outline"] if roots is not None else [])).alias("to"))
-        wanted = (left["bucket"] == leaders["bucket"]) & (left["node"] > F.col("to.node")) & (
-            left["root"] != F.col("to.root"))
-        if roots is not None:  # the first leaders are few; afterwards most pairs left are too different to be read
-            wanted &= _may_be_similar(left["outline"], F.col("to.outline"), similarity)
-        pairs = left.join(leaders, wanted).select(F.col("to.node").alias("leader"), "node").distinct()
-        found = staged(_verified(pairs, texts, similarity), "near_edges")
-        edges = found if edges is None else edges.unionByName(found)
-        roots = connected(edges)
+        left = staged(_open_buckets(ranked, roots, low).join(facts, "node"), "near_open_buckets")
+        if left.isEmpty():
+            return roots
+        leaders = left.where(F.col("nth").between(low + 1, high)).select(
+            F.col("bucket").alias("at"), F.struct("*").alias("to"))
+        most = F.least("reach", "to.reach")
+        pairs = left.join(
+            leaders, (F.col("bucket") == F.col("at")) & (F.col("nth") > F.col("to.nth"))
+            & (F.col("root") != F.col("to.root")) & (most / (F.col("weight") + F.col("to.weight") - most) >= similarity)
+            & _may_be_similar(F.col("outline"), F.col("to.outline"), similarity)
+            # Of the buckets that two texts share, one decides on them.
+            & (F.array_min(F.array_intersect("bands", "to.bands")) == F.col("bucket")))
+        found = staged(_verified(pairs.select(F.col("to.node").alias("leader"), "node"), texts, similarity), "near_edges")
+        if not found.isEmpty():
+            roots = connected(found.unionByName(roots.withColumnRenamed("root", "leader")))
         low, high = high, high * LEADER_GROWTH
 
 
@@ -215,22 +249,22 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         *row_keys(docs), F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"),
         F.xxhash64(text).alias("written")).mapInArrow(
         _sign, "key long, key2 long, doc_id long, written long, digest long, bands array<long>, "
-        "outline array<long>"
+        "outline array<long>, weight long"
     ).withColumn("row", F.monotonically_increasing_id()), "near_signatures")
     # Without words only the text as written tells texts apart.
     same = ["digest", F.when(F.size("bands") == 0, F.col("written")).otherwise(F.lit(0)).alias("other")]
     best = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
     nodes = staged(rows.select("*", *same[1:]).groupBy("digest", "other").agg(
-        F.min(F.struct("key", "key2", "bands", "outline")).alias("first"), F.min(best).alias("best"), F.count("*").alias("copies")
+        F.min(F.struct("key", "key2", "bands", "outline", "weight")).alias("first"), F.min(best).alias("best"), F.count("*").alias("copies")
     ).select("digest", "other", F.col("first.key").alias("node"), F.col("first.key2").alias("key2"), "first.bands",
-             "first.outline", "best", "copies"), "near_nodes")
+             "first.outline", "first.weight", "best", "copies"), "near_nodes")
     entries = nodes.select("node", "key2", F.explode("bands").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = staged(entries.join(sizes, "bucket"), "near_buckets")
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("leader")).where("size > 1")
+    members = staged(entries.join(shared.drop("size"), "bucket"), "near_buckets")
     wanted = members.select(F.col("node").alias("key"), "key2").distinct()
     texts = staged(matching_rows(docs, wanted).select(F.col("key").alias("node"), "doc.text"), "near_texts")
     roots = _linked(
-        members.select("node", "bucket", "size"), nodes.select("node", "outline"), texts, similarity)
+        members.drop("key2"), nodes.select("node", "bands", "outline", "weight"), texts, similarity)
     classes = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     whole = classes.groupBy("root").agg(F.min("best").alias("head"), F.sum("copies").alias("class_size"))
     classes = classes.select("digest", "other", "root").join(whole, "root")
