@@ -1,7 +1,7 @@
 """Removal of a site's boilerplate lines by their site-relative frequency.
 
-A line is boilerplate on a site when the share of the site's pages that contain it exceeds a ratio. The same line
-stays on sites where it is rare, so wording that many sites share is not lost with it.
+A line is boilerplate on a site when the share of the site's pages that contain it exceeds a ratio, and these are
+several pages. The same line stays on sites where it is rare, so wording that many sites share is not lost with it.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.common import staged
 
 MAX_RATIO = 0.1
-MIN_PAGES = 20
+MIN_REPEATS = 3
 
 _HIDDEN = r"(?is)<(script|style|template|noscript)\b.*?</\1\s*>|<!--.*?-->"
 _INLINE = r"(?i)</?(a|abbr|b|cite|code|em|font|i|mark|q|s|small|span|strong|sub|sup|u)(\s[^>]*)?>"
@@ -35,23 +35,24 @@ def _trimmed_lines(text: Column) -> Column:
                     lambda line: line != "")
 
 
-def drop_boilerplate_lines(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
-    """Drop lines that more than ``max_ratio`` of their site's pages contain.
+def drop_boilerplate_lines(pages: DataFrame, max_ratio: float = MAX_RATIO,
+                           min_repeats: int = MIN_REPEATS) -> DataFrame:
+    """Drop lines that more than ``max_ratio`` of their site's pages, and at least ``min_repeats``, contain.
 
     ``pages`` has ``page_id``, ``site`` and ``text``. Returns one row per input row: ``page_id``, ``site``, ``text``
     (the trimmed, non-empty lines that stay, in order), ``n_lines`` and ``n_dropped``. Every page of a site counts,
-    and a page counts once for a line however often it repeats it. Sites of fewer than ``min_pages`` pages, and pages
-    without a site, keep all lines; a NULL text gives an empty one. Repeated rows count as pages of their own.
+    and a page counts once for a line however often it repeats it. Sites of every size are cleaned; pages without
+    a site keep all lines; a NULL text gives an empty one. Repeated rows count as pages of their own.
     """
     rows = pages.select("page_id", "site", _trimmed_lines(F.coalesce("text", F.lit(""))).alias("lines"))
-    large = pages.where("site is not null").groupBy("site").agg(F.count("*").alias("pages")).where(
-        F.col("pages") >= min_pages)
+    sizes = pages.where("site is not null").groupBy("site").agg(F.count("*").alias("pages"))
     seen = rows.where("site is not null").select(
         "site", F.explode(F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))).alias("line"))
     # At most (lines of an average page / max_ratio) lines of a site can exceed the ratio, so its list stays short.
     # Written out, the lists have a known size: the planner sends them to every task or joins by site.
     boilerplate = staged(
-        seen.groupBy("site", "line").agg(F.count("*").alias("n")).join(large, "site")
+        seen.groupBy("site", "line").agg(F.count("*").alias("n"))
+        .where(F.col("n") >= min_repeats).join(sizes, "site")
         .where(F.col("n") > F.col("pages") * max_ratio)
         .groupBy("site").agg(F.collect_list("line").alias("drop")),
         "boilerplate_lines")

@@ -194,6 +194,13 @@ def test_boilerplate_lines_are_relative_to_their_site(spark):
     assert got[50]["text"] == got[52]["text"] == "menu" and got[51]["text"] == ""
 
 
+def test_boilerplate_lines_of_small_sites(spark):
+    rows = [(n, f"site{size}", f"menu\nown {n}") for size in (2, 3, 19) for n in range(size * 100, size * 101)]
+    got = _rows(line_dedup.drop_boilerplate_lines(spark.createDataFrame(rows, "page_id long, site string, text string")))
+    assert len(got) == 24
+    assert all(r["text"] == ("menu\n" if r["site"] == "site2" else "") + f"own {r['page_id']}" for r in got)
+
+
 def test_main_text_leaves_out_boilerplate(spark):
     body = ('<nav>menu</nav><div class="cookie-notice">ok</div><article><h1>T&amp;t</h1><p>a <b>b</b>\n c<br>d'
             '<div class="comments"><p>no</div></article><footer>f</footer>')
