@@ -1,21 +1,22 @@
 """Main text of web pages by equivalence-class template deduction.
 
-On pages of one host, markup tokens that occur equally often on every page share an occurrence vector and form an
-equivalence class. Classes whose tokens stand in one another make up the host's template; what the template leaves
-open are slots. Slots in menus, headers, footers, adverts and the like are boilerplate for the whole class, and so are
-slots outside an article that hold the same words on every page. The text of the other slots is the page's main text.
+The elements of a page and its blocks of text are tokens. Tokens that occur equally often on every page of a host share
+an occurrence vector and form an equivalence class. A block of text in the class of an element around it comes with that
+element on every page, so it is part of the host's template, inside articles too. Blocks that differ from page to page
+fill the template's slots. Names of tags and classes only tell which slots are the article.
 
-A token is an element with its place in the page (its path of tags, ids and classes). Occurrence vectors are never
-gathered: their sums of page hashes, made within each task first, identify them, however many pages a host has.
+An element token is its place in the page (its path of tags, ids and classes). Occurrence vectors are never gathered:
+their sums of page hashes, made within each task first, identify them, however many pages a host has.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html as entities
 import re
-import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -72,21 +73,18 @@ def _mark(tag: str, names: list[str], attributes: str, path: str) -> str:
     return "+" if tag in MAIN_TAGS or "main" in names else ""
 
 
-def page_tokens(html: str, clean: bool = True) -> tuple[dict[str, int], list[tuple[str, str]]]:
+def page_tokens(html: str) -> tuple[dict[str, int], list[tuple[str, str]]]:
     """The markup tokens of a page with their number, and its blocks of text with the token each stands in.
 
     A token is the path of an element; ``/-`` in it begins a boilerplate region and ``/+`` the article. Character
-    references are decoded, white space within a block is one space, and empty blocks are left out. Without ``clean``
-    the blocks stay as written, which is enough to compare them.
+    references are decoded, white space within a block is one space, and empty blocks are left out.
     """
     tokens: dict[str, int] = defaultdict(int)
     blocks: list[tuple[str, str]] = []
     stack, text, muted = [("", "")], [], 0
 
     def flush() -> None:
-        joined = "".join(text)
-        if clean:
-            joined = " ".join(entities.unescape(joined).split())
+        joined = " ".join(entities.unescape("".join(text)).split())
         if joined:
             blocks.append((stack[-1][1], joined))
         text.clear()
@@ -137,25 +135,32 @@ def page_tokens(html: str, clean: bool = True) -> tuple[dict[str, int], list[tup
     return tokens, blocks
 
 
-def main_text(html: str, constant: frozenset[str] = frozenset()) -> str:
-    """Text of the slots that hold the article, a line per block. ``constant``: slots that are part of the template."""
+def block_key(path: str, text: str) -> int:
+    """A 64-bit number for a block of text and its place."""
+    digest = hashlib.blake2b(f"{path}\n{text}".encode(errors="replace"), digest_size=8).digest()
+    return int.from_bytes(digest, "big", signed=True)
+
+
+def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
+    """Text of the slots that hold the article, a line per block, without the blocks whose keys are in ``template``."""
     tokens, blocks = page_tokens(html)
     article = any("/+" in path for path in tokens)
-    return "\n".join(text for path, text in blocks
-                     if "/-" not in path and ("/+" in path if article else path not in constant))
+    return "\n".join(text for path, text in blocks if "/-" not in path and ("/+" in path or not article)
+                     and not (template and block_key(path, text) in template))
 
 
-_COUNTS = pa.schema([("site", pa.string()), ("token", pa.string()), ("vector", pa.int64()), ("pages", pa.int64()),
-                     ("low", pa.int64()), ("high", pa.int64())])
+# ``block`` is NULL for elements.
+_COUNTS = pa.schema([("site", pa.string()), ("path", pa.string()), ("block", pa.int64()), ("vector", pa.int64()),
+                     ("pages", pa.int64())])
 _VECTOR_BITS = 40
 
 
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per host and token of a task's pages: sums that identify its occurrence vector, and the range of text hashes."""
-    sums: dict[tuple[str, str], list[int]] = {}
+    """Per host and token of a task's pages: the sum that identifies its occurrence vector, and the number of pages."""
+    sums: dict[tuple[str, str, int | None], list[int]] = {}
 
     def emptied() -> pa.RecordBatch:
-        rows = [(*key, value[0] % (1 << _VECTOR_BITS), *value[1:]) for key, value in sums.items()]
+        rows = [(*key, vector % (1 << _VECTOR_BITS), pages) for key, (vector, pages) in sums.items()]
         sums.clear()
         return pa.RecordBatch.from_arrays(
             [pa.array(column, kind) for column, kind in zip(
@@ -163,37 +168,44 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     for batch in batches:
         for site, number, html in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            tokens, blocks = page_tokens(html, clean=False)
-            texts: dict[str, int] = defaultdict(int)
-            for path, text in blocks:
-                texts[path] = zlib.crc32(text.encode(), texts[path])
-            for path, count in tokens.items():
-                held = sums.setdefault((site, path), [0, 0, 1 << 33, -1])
+            tokens, blocks = page_tokens(html)
+            # Text in regions that are left out anyway needs no token.
+            texts = Counter((path, block_key(path, text)) for path, text in blocks if "/-" not in path)
+            elements = (((path, None), count) for path, count in tokens.items() if "/-" not in path)
+            for key, count in chain(elements, texts.items()):
+                held = sums.setdefault((site, *key), [0, 0])
                 held[0] += number * count
                 held[1] += 1
-                held[2], held[3] = min(held[2], texts[path]), max(held[3], texts[path])
-        if len(sums) > 100_000:
-            yield emptied()
+            if len(sums) > 100_000:
+                yield emptied()
     yield emptied()
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """Deduce the template of every host of ``pages`` (``site``, ``url``, ``html``).
 
-    Tokens with one occurrence vector form a class. Returns per host and class ``site``, ``vector``, ``pages``,
-    ``tokens`` (sorted, so nested ones follow each other) and ``constant``: those of its slots that hold the same text
-    on every page. Constant slots need ``min_pages`` pages, and another slot of the host whose text varies.
+    Tokens with one occurrence vector form a class; it is valid on at least ``min_pages`` pages. Returns per host
+    ``site`` and ``template``: the keys of the blocks of text that are in the class of an element around them. Articles
+    that hold the same text on all their pages, such as one article under several addresses, have no slots that would
+    tell a template from content, and keep their text.
     """
     number = F.xxhash64("url", "html").bitwiseAND(F.lit((1 << 31) - 1))
     counts = pages.where("site is not null").select("site", number.alias("number"), "html").mapInArrow(
-        _token_counts, from_arrow_schema(_COUNTS)).groupBy("site", "token").agg(
-        F.pmod(F.sum("vector"), F.lit(1 << _VECTOR_BITS)).alias("vector"), F.sum("pages").alias("pages"),
-        F.min("low").alias("low"), F.max("high").alias("high"))
-    fixed = (F.col("low") == F.col("high")) & (F.col("high") > 0) & (F.col("pages") >= min_pages)
-    return counts.groupBy("site", "vector", "pages").agg(
-        F.sort_array(F.collect_list("token")).alias("tokens"),
-        F.collect_list(F.when(fixed, F.col("token"))).alias("constant"),
-        F.max(F.col("low") != F.col("high")).alias("varies"))
+        _token_counts, from_arrow_schema(_COUNTS)).groupBy("site", "path", "block").agg(
+        F.pmod(F.sum("vector"), F.lit(1 << _VECTOR_BITS)).alias("vector"), F.sum("pages").alias("pages"))
+    valid, element = F.col("pages") >= min_pages, F.col("block").isNull()
+    article = F.regexp_extract("path", r"^.*?/\+[^/]*", 0)
+    classes = counts.groupBy("site", article.alias("article"), "vector", "pages").agg(
+        F.collect_list(F.when(valid & element, F.col("path"))).alias("elements"),
+        F.collect_list(F.when(valid & ~element, F.struct("path", "block"))).alias("blocks"),
+        F.count("block").alias("texts"))
+    nested = F.filter("blocks", lambda block: F.exists(
+        "elements", lambda path: F.startswith(F.concat(block["path"], F.lit("/")), F.concat(path, F.lit("/")))))
+    joined = F.flatten(F.collect_list("template")).alias("template")
+    return classes.select(
+        "site", "article", "texts", F.transform(nested, lambda block: block["block"]).alias("template")).groupBy(
+        "site", "article").agg(joined, F.sum("texts").alias("texts")).where(
+        (F.size("template") > 0) & (F.size("template") < F.col("texts"))).groupBy("site").agg(joined)
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -205,22 +217,18 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame
     """
     rows = pages.select(
         "page_id", "url", F.coalesce("html", F.lit("")).alias("html"), site_of(F.col("url")).alias("site"))
-    templates = deduce_templates(rows, min_pages)
-    # Only hosts whose template holds text outside articles change how a page is read; the rest need no join partner.
-    constant = staged(templates.groupBy("site").agg(
-        F.flatten(F.collect_list("constant")).alias("constant"), F.max("varies").alias("varies"))
-        .where("varies and size(constant) > 0").select("site", "constant"), "page_templates")
-    size = constant.agg(F.sum(F.octet_length(F.array_join("constant", " ")) + 100)).first()[0] or 0
-    known = F.broadcast(constant) if size <= BROADCAST_BYTES else constant
+    templates = staged(deduce_templates(rows, min_pages), "page_templates")
+    size = templates.agg(F.sum(F.size("template") * 8 + 100)).first()[0] or 0
+    known = F.broadcast(templates) if size <= BROADCAST_BYTES else templates
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(html, frozenset(slots or ())) for html, slots in zip(
-                batch["html"].to_pylist(), batch["constant"].to_pylist(), strict=True)]
+            texts = [main_text(html, frozenset(template or ())) for html, template in zip(
+                batch["html"].to_pylist(), batch["template"].to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch["page_id"], batch["url"], pa.array(texts, pa.string()),
                  pa.array([len(text) for text in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     return rows.join(known, "site", "left").select(
-        F.col("page_id").cast("long"), "url", "html", "constant").mapInArrow(
+        F.col("page_id").cast("long"), "url", "html", "template").mapInArrow(
         read, "page_id long, url string, text string, n_chars long")

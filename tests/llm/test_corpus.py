@@ -211,6 +211,15 @@ def test_main_text_leaves_out_boilerplate(spark):
     assert got[1] == "T&t\na b c d" and got[2] == "" and got[12] == "story 12"
 
 
+def test_template_text_inside_articles_is_left_out(spark):
+    rows = [(n, f"http://site/{n}", f"<body><article><h1>Title {n}</h1><div class=x>Read our <b>offer</b></div>"
+             f"<p>story {n}</p>{'<p>Shared by some</p>' * (n % 2)}<p>Written by hand</p></article>") for n in range(12)]
+    rows += [(n, f"http://same/{n}", f"<article id=a{n // 29}><p>Text {n // 29}</p></article>") for n in range(20, 30)]
+    got = {r["page_id"]: r["text"] for r in _rows(html_text.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")))}
+    assert got[2] == "Title 2\nstory 2" and got[3] == "Title 3\nstory 3\nShared by some" and got[20] == "Text 0"
+
+
 def test_quality_of_held_out_documents(spark, odd, sf001):
     labels = {row.doc_id: row.quality for row in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
     scores = [row for row in queries.document_quality(spark, sf001).collect() if row.held_out and row.doc_id in labels]
