@@ -150,6 +150,20 @@ def test_fingerprints_of_versions(odd, documents):
     assert np.mean([r["near_edited"] for r in got.values()]) > 0.2 > np.mean([r["near_next"] for r in got.values()])
 
 
+def test_every_changed_paragraph_of_a_long_text_is_recovered(spark):
+    lines = [f"paragraph {n}" for n in range(1500)]
+    rows = [("\n".join(lines), "\n".join([*lines[:at], f"edit {at}", *lines[at + 1:]])) for at in range(0, 1500, 300)]
+    rows += [("\n".join(lines), "\n".join(lines[:700] + [f"new {n}" for n in range(900)])), ("", "a"), ("", "")]
+    digests = [fingerprints.paragraph_digests(F.col(name)).alias(name) for name in ("one", "other")]
+    for row in spark.createDataFrame(rows, "one string, other string").select(*digests).select(
+            "one", "other", fingerprints.changed_paragraphs(F.col("one"), F.col("other")).alias("changes"),
+            fingerprints.likeness(F.col("one"), F.col("other")).alias("near")).collect():
+        one, other = set(row.one), set(row.other)
+        assert sorted(key for part in row.changes for key in part.left) == sorted(one - other)
+        assert sorted(key for part in row.changes for key in part.right) == sorted(other - one)
+        assert row.near == (len(one & other) / len(one | other) if one | other else 1)
+
+
 def test_archives_round_trip(spark):
     long, short = "<p>é</p>" * 20, "x" * 99
     rows = [(3, "http://a/ b\n", long), (2, None, long), (1, "u", short), (4, "u", short), (5, "u", None), (None, "n", long)]
