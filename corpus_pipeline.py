@@ -33,8 +33,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' token pieces with their places in training sequences."""
-    return packing.pack_documents(docs, queries.ranks_file())
+    """The documents' token pieces with their places in training sequences, which follow the order of the mix.
+
+    Files keep no order across tasks, so the documents are sorted into the mix again as they are read.
+    """
+    return packing.pack_documents(mixing.mixed(docs), queries.ranks_file())
 
 
 STAGES = [

@@ -5,6 +5,9 @@ of item lengths is all the optimiser sees: a linear program chooses how often to
 lengths that fit together), and a knapsack over its dual prices finds the next pattern that would improve it, until
 none does. Rounded down, the patterns take the items in the order of their rank within a length; the few items that
 rounding leaves, a number that does not grow with the corpus, are filled in by subset sums.
+
+Sequences keep the order of the documents: every stretch of the documents gets its share of each pattern, and sequences
+are numbered by their first piece.
 """
 
 from __future__ import annotations
@@ -30,10 +33,11 @@ SEQUENCE = 1024
 GRAIN = 8  # lengths are rounded up to multiples of it for the histogram
 END_OF_TEXT = 0
 GAP = 1e-3
+STRETCHES = 100
 SMOOTHING = 0.7  # share of the steadied prices in the next ones; it saves most of the steps
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PIECES = pa.schema([(name, pa.int64()) for name in (
-    "doc_id", "start", "length", "ids_crc32", "doc_tokens", "size", "task", "nth")])
+    "doc_id", "start", "length", "ids_crc32", "doc_tokens", "size", "task", "nth", "place")])
 
 
 @functools.cache
@@ -142,7 +146,8 @@ def token_pieces(docs: DataFrame, ranks_file: str, sequence: int = SEQUENCE) ->
     """Encode each text of ``docs`` and cut it into full sequences and a rest.
 
     Returns per piece ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``, ``size`` (the length in
-    grains; for full sequences one more than any rest) and ``task``, ``nth``: its number among those of a size.
+    grains; for full sequences one more than any rest) and ``task``, ``nth``: its number among those of a size,
+    and ``place``, which grows in the order of ``docs``.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task, seen = load_encoder(ranks_file), TaskContext.get().partitionId(), Counter()
@@ -161,19 +166,48 @@ def token_pieces(docs: DataFrame, ranks_file: str, sequence: int = SEQUENCE) ->
                     piece = ids[start:start + sequence]
                     size = -(-len(piece) // GRAIN) if len(piece) < sequence else sequence // GRAIN + 1
                     rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), size, task,
-                                 seen[size]))
+                                 seen[size], (task << 40) + seen.total()))
                     seen[size] += 1
             yield batch_of()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, from_arrow_schema(_PIECES))
 
 
+def pattern_places(plan: list[tuple[Counter[int], int]]) -> list[tuple[int, int, int, int, int]]:
+    """Which ranks of a size go to which sequences: (size, low, high, number in each sequence, first sequence).
+
+    Each of ``STRETCHES`` stretches takes its share of every pattern, so items of all sizes advance together. There are
+    as many rows as stretches and sizes in patterns allow, whatever the corpus holds.
+    """
+    taken, first, places = Counter(), 0, []
+    for stretch in range(STRETCHES):
+        for number, (items, times) in enumerate(plan):
+            shift = number * 61 % STRETCHES  # patterns that are used once spread over the stretches
+            uses = ((stretch + 1) * times + shift) // STRETCHES - (stretch * times + shift) // STRETCHES
+            for size, n in items.items() if uses else ():
+                places.append((size, taken[size], taken[size] + n * uses, n, first))
+                taken[size] += n * uses
+            first += uses
+    return places
+
+
+def in_order(sequences: DataFrame) -> DataFrame:
+    """Number the rows of ``sequences`` (``sequence``, ``place``) from 0 by ``place``, as ``sequence_id``."""
+    rows = staged(sequences.orderBy("place").select(
+        "sequence", F.spark_partition_id().alias("part"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("at")), "sequence_order")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("part").agg(F.count("*").alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    return rows.join(F.broadcast(starts), "part").select("sequence", (F.col("start") + F.col("at")).alias("sequence_id"))
+
+
 def pack_documents(docs: DataFrame, ranks_file: str, sequence: int = SEQUENCE) -> DataFrame:
     """Pack all texts of ``docs`` (``doc_id``, ``text``) into sequences of at most ``sequence`` tokens.
 
     Each document is its tokens and an end-of-text id. Returns per piece ``doc_id``, ``start``, ``length``,
     ``ids_crc32`` (of the ids as little-endian 32-bit numbers), ``doc_tokens``, ``sequence_id`` and ``offset`` (gapless
-    from 0). NULL and empty texts are one end-of-text id; repeated rows are packed as often as they occur; an empty
+    from 0). Sequences follow the order of the rows of ``docs``. NULL and empty texts are one end-of-text id; repeated rows are packed as often as they occur; an empty
     table gives no sequences; other columns are ignored.
     """
     pieces = staged(token_pieces(docs, ranks_file, sequence), "token_pieces")
@@ -190,18 +224,13 @@ def pack_documents(docs: DataFrame, ranks_file: str, sequence: int = SEQUENCE) -
             demand[size - 1] = count
         else:
             full = count
-    # Which ranks of a size go to which pattern: as many rows as the patterns have sizes, whatever the corpus holds.
-    taken, first, places = Counter(), 0, []
-    for items, times in plan_sequences(demand, capacity) + ([(Counter([capacity + 1]), full)] if full else []):
-        for size, n in items.items():
-            places.append((size, taken[size], taken[size] + n * times, n, first))
-            taken[size] += n * times
-        first += times
+    places = pattern_places(plan_sequences(demand, capacity) + ([(Counter([capacity + 1]), full)] if full else []))
     shares = docs.sparkSession.createDataFrame(places, "size long, low long, high long, each long, first long")
     share = F.broadcast(shares.withColumnRenamed("size", "of_size"))
     inside = (F.col("size") == F.col("of_size")) & (F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("high"))
     placed = ranked.join(share, inside).withColumn(
-        "sequence_id", F.col("first") + F.floor((F.col("rank") - F.col("low")) / F.col("each")))
-    order = Window.partitionBy("sequence_id").orderBy("size", "rank").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
-                         F.coalesce(F.sum("length").over(order), F.lit(0)).alias("offset"))
+        "sequence", F.col("first") + F.floor((F.col("rank") - F.col("low")) / F.col("each")))
+    order = Window.partitionBy("sequence").orderBy("size", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    numbers = in_order(placed.groupBy("sequence").agg(F.min("place").alias("place")))
+    return placed.withColumn("offset", F.coalesce(F.sum("length").over(order), F.lit(0))).join(numbers, "sequence").select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -137,6 +137,15 @@ def test_packing_round_trip(odd, documents):
     assert sum(length for spans in places.values() for _, length in spans) > 0.98 * packing.SEQUENCE * len(places)
 
 
+def test_sequences_follow_the_order_of_documents(spark):
+    rows = [(n, PROSE * (1 + n * 7 % 5 if n % 2 else 1) + " tail" * (n * 13 % 90)) for n in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7).orderBy("doc_id")
+    got = _rows(packing.pack_documents(docs, queries.ranks_file()))
+    ids = [r["sequence_id"] for r in got]
+    assert set(ids) == set(range(max(ids) + 1)) and len({r["doc_id"] for r in got}) == 1000
+    assert np.corrcoef(ids, [r["doc_id"] for r in got])[0, 1] > 0.95
+
+
 def test_fingerprints_of_versions(odd, documents):
     for docs in (odd.where("doc_id is not null").dropDuplicates(["doc_id"]), documents):
         texts = {row.doc_id: row.text or "" for row in docs.collect()}
