@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (exact_dedup, fingerprints, html_text, licenses, line_dedup, mixing, near_dedup, packing,
-                            quality, warc)
+from ledgerline.llm import (exact_dedup, fill_in_middle, filter_audit, fingerprints, html_text, licenses, line_dedup,
+                            mixing, near_dedup, packing, quality, warc)
 from ledgerline.session import run_folder
 
 
@@ -90,3 +90,16 @@ def site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages").select(
         "page_id", line_dedup.site_of(F.col("url")).alias("site"), line_dedup.page_lines(F.col("html")).alias("text"))
     return line_dedup.drop_boilerplate_lines(pages)
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents rearranged for filling in a middle, as digests of the output and of the text rebuilt from it."""
+    cut = fill_in_middle.fill_in_middle(read_table(spark, folder, "documents"))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes in every order of them, by language."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
