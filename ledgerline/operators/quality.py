@@ -33,10 +33,6 @@ def not_null_rule(name: str, column: str) -> Rule:
     return Rule(name, f"`{column}` IS NOT NULL", column)
 
 
-class QualityFailure(RuntimeError):
-    """Raised when a fail rule stops an update; nothing of that update is committed."""
-
-
 def violation_counts(rules: list[Rule]) -> list[Column]:
     """One ``count_if`` per rule, named after the rule, plus the rows checked."""
     return [F.count_if(r.violated()).alias(r.name) for r in rules] + [F.count(F.lit(1)).alias("rows_checked")]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
@@ -33,6 +33,30 @@ def account_latest_balance(spark: SparkSession, folder: str) -> DataFrame:
     return latest_balance_frame(silver_transactions_batch(spark, folder))
 
 
+def month_end_frame(silver_txns: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per account and month, up to the last full month before ``as_of``, the balance at the month's end.
+
+    Transactions are first reduced to one row per account and active month, also
+    before the shuffle. Each of those rows then stands for its own month and the
+    quiet ones up to the account's next active month, so no calendar is joined.
+    """
+    last = as_of.replace(day=1) - dt.timedelta(days=1)
+    dated = silver_txns.where(F.col("account_id").isNotNull() & (F.col("txn_date") <= F.lit(last)))
+    latest = F.max(F.struct("txn_date", "txn_id", "landed_at", "balance")).alias("latest")
+    months = dated.groupBy("account_id", F.trunc("txn_date", "month").alias("month")).agg(latest, F.count("*").alias("n"))
+    following = F.lead("month").over(Window.partitionBy("account_id").orderBy("month"))
+    until = F.coalesce(F.add_months(following, -1), F.trunc(F.lit(last), "month"))
+    spread = months.withColumn("until", until).select("*", F.explode(F.expr("sequence(month, until, INTERVAL 1 MONTH)")).alias("at"))
+    return spread.select(
+        "account_id", F.last_day("at").alias("month_end"), "latest.balance", F.col("latest.txn_date").alias("balance_date"),
+        F.when(F.col("at") == F.col("month"), F.col("n")).otherwise(0).alias("txn_count"))
+
+
+def month_end_balances(spark: SparkSession, folder: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Balance of every account at each month end, carried forward through months without transactions."""
+    return month_end_frame(silver_transactions_batch(spark, folder), as_of)
+
+
 def dormant_accounts(spark: SparkSession, folder: str, as_of: dt.date = REPORT_DATE, idle_days: int = 180) -> DataFrame:
     """Accounts whose latest dated transaction is more than ``idle_days`` before ``as_of``."""
     latest = latest_balance_frame(silver_transactions_batch(spark, folder))
@@ -208,3 +232,17 @@ FROM (SELECT txn_type, CASE upper(trim(txn_type, ' ')) WHEN 'DEBITT' THEN 'DEBIT
              ELSE upper(trim(txn_type, ' ')) END AS clean, count(*) AS rows
       FROM account_txns GROUP BY txn_type)
 """
+MONTH_END_BALANCES_SQL = with_layers("""
+, dated AS (SELECT * FROM silver_transactions WHERE account_id IS NOT NULL AND txn_date IS NOT NULL),
+months AS (
+  SELECT account_id, unnest(generate_series(date_trunc('month', min(txn_date)), TIMESTAMP '2025-12-01', INTERVAL 1 MONTH))
+         AS month FROM dated GROUP BY account_id),
+ends AS (SELECT account_id, CAST(last_day(CAST(month AS DATE)) AS DATE) AS month_end FROM months)
+SELECT account_id, month_end, balance, txn_date AS balance_date, txn_count FROM (
+  SELECT e.account_id, e.month_end, d.balance, d.txn_date,
+         count(*) FILTER (WHERE date_trunc('month', d.txn_date) = date_trunc('month', e.month_end))
+           OVER (PARTITION BY e.account_id, e.month_end) AS txn_count,
+         row_number() OVER (PARTITION BY e.account_id, e.month_end ORDER BY d.txn_date DESC, d.txn_id DESC NULLS LAST,
+                            d.landed_at DESC NULLS LAST, d.balance DESC NULLS LAST) AS rn
+  FROM ends e JOIN dated d ON d.account_id = e.account_id AND d.txn_date <= e.month_end) WHERE rn = 1
+""")

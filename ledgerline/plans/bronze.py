@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import schemas
-from ledgerline.functions import digits_key
+from ledgerline.functions import digits_key, strict_date
 from ledgerline.operators.conform import conform_columns, stamp_ingestion, trim_columns
 from ledgerline.plans.common import LOAD_CLOCK, publish_stream
 from ledgerline.sources.tables import CUSTOMER_FEED, TXN_FEED, read_table, stream_table
@@ -61,6 +62,14 @@ def bronze_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return publish_stream(spark, stream, "bronze_transactions", schemas.COMMENT_BRONZE_TRANSACTIONS)
 
 
+def bronze_transactions_titlecase(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze transactions with title-cased account type, transaction type and channel, and parsed dates."""
+    return bronze_transactions_batch(spark, folder).withColumns({
+        **{c: F.initcap(c) for c in schemas.TXN_UPPERCASED},
+        "txn_date": strict_date("txn_date"),
+    })
+
+
 # Reference SQL (DuckDB, over the feed tables registered as views) for the two
 # bronze tables at the fixed load clock; also the first layer of later references.
 BRONZE_CUSTOMERS_SQL = """
@@ -82,3 +91,15 @@ SELECT account_id, customer_id, trim(account_type, ' ') AS account_type, balance
        TIMESTAMPTZ '2026-01-15 00:00:00+00' AS ingesttime, 20260115 AS accounts_load_id
 FROM account_txns
 """
+
+
+def _duck_title_case(c: str) -> str:
+    return f"array_to_string(list_transform(string_split(lower({c}), ' '), lambda w: upper(w[1]) || w[2:]), ' ') AS {c}"
+
+
+BRONZE_TRANSACTIONS_TITLECASE_SQL = f"""
+SELECT * REPLACE ({", ".join(_duck_title_case(c) for c in schemas.TXN_UPPERCASED)},
+                  CASE WHEN regexp_full_match(txn_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                       THEN TRY_CAST(txn_date AS DATE) END AS txn_date)
+FROM ({BRONZE_TRANSACTIONS_SQL})
+"""

@@ -32,6 +32,9 @@ TXN_COLUMNS = list(TXN_TYPES)
 CUSTOMER_LANDING_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in CUSTOMER_COLUMNS])
 TXN_LANDING_SCHEMA = T.StructType([T.StructField(c, t, True) for c, t in TXN_TYPES.items()])
 
+# The customer number of a landed row, as the bronze layer reads it: ASCII digits with optional spaces around.
+CUSTOMER_KEY_SQL = r"CASE WHEN rows.customer_id RLIKE r'^ *[0-9]+ *\z' THEN try_cast(trim(rows.customer_id) AS BIGINT) END"
+
 # Feed file bookkeeping columns carried next to the business columns.
 SOURCE_FILE = "source_file"
 LANDED_AT = "landed_at"
@@ -85,15 +88,3 @@ COMMENT_LANDING_TRANSACTIONS = "landing transactions of the customers"
 COMMENT_BRONZE_CUSTOMERS = "taking data from landing and cleaning the data in bronze layer"
 COMMENT_BRONZE_TRANSACTIONS = "loading data from landing to bronze"
 COMMENT_SILVER_CUSTOMERS = "taking data from bronze to silver"
-
-# Silver transaction output order.
-SILVER_TXN_COLUMNS = [
-    "account_id", "customer_id", "account_type", "balance", "txn_id", "txn_date", "txn_type",
-    "txn_amount", "txn_channel", "source_file", "landed_at", "ingesttime", "accounts_load_id",
-    "channel", "month_of_transaction", "year_of_transaction", "day_of_transaction", "txn_direction",
-]
-# Silver customer output order.
-SILVER_CUSTOMER_COLUMNS = CUSTOMER_COLUMNS + [
-    "source_file", "landed_at", "ingestion_time", "customers_load_id",
-    "is_valid", "customer_age", "tenure_days", "dob_out_of_range",
-]

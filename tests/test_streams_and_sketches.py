@@ -48,10 +48,11 @@ def test_first_seen_keeps_one_input_row_per_key(spark, sf0001):
 
 
 def test_strict_load_fails_on_null_keys_and_writes_nothing(spark, sf0001):
-    out = strict.bronze_customers_strict(spark, sf0001)
-    assert out.count() == 0
-    assert out.columns[:3] == ["customer_id", "name", "dob"]
-    assert dict(out.dtypes)["dob"] == "date"
+    with pytest.raises(Exception, match="valid customer_id"):
+        strict.bronze_customers_strict(spark, sf0001)
+    # The report of the same load is complete all the same.
+    report = {r.rule: r for r in strict.strict_load_rule_report(spark, sf0001).collect()}
+    assert len(report) == 11 and report["valid customer_id"].action == "fail" and report["valid customer_id"].violations
 
 
 def test_silver_customer_table_fails_on_kept_null_key(spark):
