@@ -53,6 +53,8 @@ WORD_BYTES[128:] = np.arange(128, 256)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _UNDO = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _powers: dict[int, np.ndarray] = {}
+# Texts are worked on in blocks of this many bytes; each takes about 45 bytes of memory for one of text.
+BLOCK_BYTES = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -66,11 +68,14 @@ _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def _power_table(base: np.uint64, size: int) -> np.ndarray:
+    """Powers of ``base``; tables for blocks of the usual size are kept, longer ones are not."""
     known = _powers.get(int(base))
     if known is None or len(known) < size:
-        known = np.full(max(size, 1 << 20), base, np.uint64)
+        known = np.full(max(size, BLOCK_BYTES + 2), base, np.uint64)
         known[0] = 1
-        known = _powers[int(base)] = np.multiply.accumulate(known)
+        known = np.multiply.accumulate(known)
+        if size <= BLOCK_BYTES + 2:
+            _powers[int(base)] = known
     return known[:size]
 
 
@@ -83,7 +88,7 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8))[at[0]:at[-1]], at - at[0]
 
 
-def row_blocks(texts: pa.Array, size: int = 4 << 20, rows: int = 1 << 30) -> Iterator[tuple[int, pa.Array]]:
+def row_blocks(texts: pa.Array, size: int = BLOCK_BYTES, rows: int = 1 << 30) -> Iterator[tuple[int, pa.Array]]:
     """Cut a string column into slices of about ``size`` bytes (a longer text stands alone) to bound memory."""
     if not len(texts):
         return

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import row_blocks
+from ledgerline.llm.common import BLOCK_BYTES, row_blocks
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 # Over the bytes of UTF-8: a run of letters, or the first byte of another character with those that continue it.
@@ -25,7 +25,6 @@ UNIT = r"[A-Za-z]+|[^A-Za-z][\x80-\xBF]*"
 _UNIT_STARTS = re.compile(rb"[^A-Za-z\x80-\xBF]")
 # A byte that UTF-8 never uses parts the units.
 _BREAK = b"\xff"
-BLOCK_BYTES = 1 << 20
 
 
 def cut_units(texts: pa.Array, first: pa.Array, second: pa.Array) -> list[pa.Array]:
@@ -66,7 +65,7 @@ def _cuts(batch: pa.RecordBatch, count: pa.Array) -> tuple[pa.Array, pa.Array]:
 
 def _transform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start, texts in row_blocks(batch["text"], BLOCK_BYTES):
+        for start, texts in row_blocks(batch["text"]):
             rows, data = batch.slice(start, len(texts)), pc.cast(texts, pa.binary())
             if len(texts) == 1 and len(data[0].as_py()) > BLOCK_BYTES:
                 pieces = [pa.array([piece], pa.binary()) for piece in _pieces(data[0].as_py())]

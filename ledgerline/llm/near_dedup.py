@@ -25,15 +25,15 @@ from ledgerline.llm.common import matching_rows, mix, row_blocks, row_keys, stag
 
 SHINGLE = 5
 SIMILARITY = 0.8
-# 38 bands of 6 components miss a pair of similarity 0.8 with a probability of 1 in 100,000; of pairs of similarity 0.4,
-# such as texts that share a long passage, 1 in 7 is compared.
-BANDS, BAND_SIZE = 38, 6
+# 48 bands of 8 components miss a pair of similarity 0.8 with a probability of 1 in 6,700, and one of 0.85 with 1 in
+# 5,000,000; of pairs of similarity 0.45, such as texts that share a long passage, 1 in 12 is compared.
+BANDS, BAND_SIZE = 48, 8
 COMPONENTS = 384
 # Pairs whose signatures agree in fewer components than this many standard deviations below the mean are not similar.
 CERTAIN = 4.3
 # In buckets that one leader doesn't settle, so many lead next, and then so many times more in each turn.
 LEADERS, LEADER_GROWTH = 8, 256
-BLOCK_ROWS = 2_000
+BLOCK_ROWS = 500
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = mix(np.arange(1, max(SHINGLE, BAND_SIZE) + 3, dtype=np.uint64)) | np.uint64(1)
 
