@@ -40,12 +40,17 @@ _PIECES = pa.schema([(name, pa.int64()) for name in (
     "doc_id", "start", "length", "ids_crc32", "doc_tokens", "size", "task", "nth", "place")])
 
 
+# In a text this string is one token, as the tokenizer file that belongs to the ranks has it.
+SPECIAL = "<|endoftext|>"
+
+
 @functools.cache
 def load_encoder(ranks_file: str) -> tiktoken.Encoding:
-    """A byte-level BPE encoder from a file of base64 tokens and ranks; special tokens are ordinary text."""
+    """A byte-level BPE encoder from a file of base64 tokens and ranks, with the next free id for ``SPECIAL``."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=_SPLIT, mergeable_ranks=ranks,
+                             special_tokens={SPECIAL: len(ranks)})
 
 
 def best_pattern(prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -161,7 +166,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, sequence: int = SEQUENCE) ->
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), END_OF_TEXT], "<u4")
+                ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), END_OF_TEXT], "<u4")
                 for start in range(0, len(ids), sequence):
                     piece = ids[start:start + sequence]
                     size = -(-len(piece) // GRAIN) if len(piece) < sequence else sequence // GRAIN + 1

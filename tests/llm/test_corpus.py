@@ -24,6 +24,7 @@ TEXTS = [
     (5, " ".join(reversed(PROSE.split()))), (6, None), (7, ""), (8, " \t\n"), (9, "!!!"), (10, "???"),
     (11, "und " * 3000), (12, "und " * 2990), (13, "a b"), (14, "a  B"), (None, "no id"), (None, "no id"), (15, "same"),
     (15, "same"), (16, "é ü\x85 " * 40), (17, "All Rights Reserved. CC-BY, cc by all rights reserved"),
+    (18, "a <|endoftext|> b<|endoftext|>"),
 ]
 
 
@@ -116,7 +117,6 @@ def test_mix_stays_within_a_block_of_its_shares(odd):
 
 def test_packing_round_trip(odd, documents):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for docs in (odd.where("doc_id is not null").dropDuplicates(["doc_id"]), documents):
         pieces, places = defaultdict(list), defaultdict(list)
         for row in _rows(packing.pack_documents(docs, queries.ranks_file())):
