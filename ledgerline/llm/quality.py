@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from ledgerline.llm.common import row_blocks, text_buffer, words
 
 TRAIN_DOCS = 4_000  # labelled documents that the model is fitted on at most
-TRAIN_PASSAGES = 64  # passages of each that the fit uses at most, spread evenly over the text
 PASSAGE_BYTES = 1_000
 THRESHOLD = 0.7
 _CODES, _GATES, _STEPS, _RATE, _DECAY = 24, 16, 300, 0.01, 1e-4
@@ -130,7 +129,7 @@ def fit_model(passages: Passages, labels: np.ndarray) -> AttentionModel:
 def train_quality(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> AttentionModel | None:
     """Fit a model to ``labels`` (``doc_id``, ``quality`` 0 or 1) of ``docs`` (``doc_id``, ``text``).
 
-    At most ``train_docs`` labelled documents, picked by a hash of their id, are used; one task fits the model. Rows
+    At most ``train_docs`` labelled documents, picked by a hash of their id, are used, each whole; one task fits the model. Rows
     with a NULL id or label don't count; of repeated labels the lower one does. Returns None without any label.
     """
     chosen = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
@@ -144,8 +143,6 @@ def train_quality(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DO
                 found = encode_passages(texts)
                 for n, label in enumerate(batch["label"].slice(start, len(texts)).to_pylist()):
                     own = found.features[np.searchsorted(found.row, n):np.searchsorted(found.row, n, "right")]
-                    if len(own) > TRAIN_PASSAGES:
-                        own = own[np.linspace(0, len(own) - 1, TRAIN_PASSAGES).astype(int)]
                     yield pa.RecordBatch.from_pydict({"label": [label], "features": [own.tobytes()]})
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
