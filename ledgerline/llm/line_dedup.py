@@ -1,7 +1,7 @@
 """Removal of a site's boilerplate lines by their site-relative frequency.
 
-A line is boilerplate on a site when the share of the site's pages that contain it exceeds a ratio, and these are
-several pages. The same line stays on sites where it is rare, so wording that many sites share is not lost with it.
+A line is boilerplate on a site when the share of the site's pages that contain it exceeds a ratio, and it
+is on more than one. The same line stays on sites where it is rare, so wording that many sites share is not lost with it.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from ledgerline.llm.common import staged
 
 MAX_RATIO = 0.1
-MIN_REPEATS = 3
+# A line on one page only repeats nothing, however few pages the site has.
+MIN_REPEATS = 2
 
 _HIDDEN = r"(?is)<(script|style|template|noscript)\b.*?</\1\s*>|<!--.*?-->"
 _INLINE = r"(?i)</?(a|abbr|b|cite|code|em|font|i|mark|q|s|small|span|strong|sub|sup|u)(\s[^>]*)?>"
