@@ -14,7 +14,8 @@ import heapq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_CHARS = 1_000_000
+# A few documents: small sources are interleaved as finely as large ones.
+BLOCK_CHARS = 20_000
 TOTAL_SHARES = 1_000
 MAX_SHARES = 100_000
 

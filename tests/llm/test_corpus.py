@@ -115,6 +115,12 @@ def test_mix_stays_within_a_block_of_its_shares(odd):
     assert Counter(map(str, mixing.mixed(odd).collect())) == Counter(map(str, odd.collect()))
 
 
+def test_small_sources_are_interleaved(documents):
+    order = [row.source for row in mixing.mixed(documents).select("source").collect()]
+    changes = sum(one != other for one, other in zip(order, order[1:]))
+    assert changes > 5 * len(set(order))
+
+
 def test_packing_round_trip(odd, documents):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for docs in (odd.where("doc_id is not null").dropDuplicates(["doc_id"]), documents):
@@ -221,7 +227,7 @@ def test_boilerplate_lines_of_small_sites(spark):
     rows = [(n, f"site{size}", f"menu\nown {n}") for size in (2, 3, 19) for n in range(size * 100, size * 101)]
     got = _rows(line_dedup.drop_boilerplate_lines(spark.createDataFrame(rows, "page_id long, site string, text string")))
     assert len(got) == 24
-    assert all(r["text"] == ("menu\n" if r["site"] == "site2" else "") + f"own {r['page_id']}" for r in got)
+    assert all(r["text"] == f"own {r['page_id']}" for r in got)
 
 
 def test_main_text_leaves_out_boilerplate(spark):
