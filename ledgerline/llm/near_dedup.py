@@ -113,8 +113,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = mix(signatures(row, shingles, counts, len(texts)).view(np.uint64))
             grouped = parts[:, :BANDS * BAND_SIZE].reshape(-1, BANDS, BAND_SIZE)
             bands = mix((grouped * _FACTORS[:BAND_SIZE]).sum(axis=2) + np.arange(BANDS, dtype=np.uint64))
-            # One bit of each component, 64 to a number, is enough to estimate the similarity of a pair.
-            outline = ((parts & np.uint64(1)).reshape(len(texts), -1, 64) << np.arange(64, dtype=np.uint64)).sum(axis=2)
+            # Four bits of each component, 16 to a number, are enough to estimate the similarity of a pair.
+            outline = ((parts & np.uint64(15)).reshape(len(texts), -1, 16) << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=2)
             bare = np.bincount(row, minlength=len(texts)) == 0
             lists = pa.ListArray.from_arrays(
                 np.concatenate([[0], np.cumsum(np.where(bare, 0, BANDS))]).astype(np.int32),
@@ -122,7 +122,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = batch.slice(start, len(texts))
             yield pa.RecordBatch.from_arrays(
                 [own["key"], own["key2"], own["doc_id"], own["written"], pa.array(digests.view(np.int64)), lists,
-                 pa.ListArray.from_arrays(np.arange(0, outline.size + 1, COMPONENTS // 64, dtype=np.int32),
+                 pa.ListArray.from_arrays(np.arange(0, outline.size + 1, COMPONENTS // 16, dtype=np.int32),
                                           pa.array(outline.ravel().view(np.int64))),
                  pa.array(np.bincount(row, counts, minlength=len(texts)).astype(np.int64))],
                 ["key", "key2", "doc_id", "written", "digest", "bands", "outline", "weight"])
@@ -130,11 +130,15 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _may_be_similar(one: Column, other: Column, similarity: float) -> Column:
     """Whether two outlines agree in as many components as texts of ``similarity`` do at least."""
-    agree = similarity + (1 - similarity) / 2
+    agree = similarity + (1 - similarity) / 16
     least = COMPONENTS * agree - CERTAIN * (COMPONENTS * agree * (1 - agree)) ** 0.5
     differ = F.lit(0)
-    for n in range(COMPONENTS // 64):
-        differ = differ + F.bit_count(one[n].bitwiseXOR(other[n]))
+    for n in range(COMPONENTS // 16):
+        bits = one[n].bitwiseXOR(other[n])
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        # The lowest bit of four is now set where any of them differs.
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2)).bitwiseAND(F.lit(0x1111111111111111))
+        differ = differ + F.bit_count(bits)
     return differ <= COMPONENTS - least
 
 
@@ -210,14 +214,12 @@ def _linked(members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity:
     unsettled = staged(_open_buckets(members.select("bucket", "node"), roots).drop("root"), "near_open_buckets")
     if unsettled.isEmpty():
         return roots
-    facts = staged(_within_reach(
-        nodes.join(unsettled.select("node").distinct(), "node"), texts, similarity), "near_within_reach")
-    central = Window.partitionBy("bucket").orderBy(F.desc("share"), "node")
-    ranked = staged(unsettled.join(facts.select("node", (F.col("reach") / F.col("weight")).alias("share")), "node").select(
-        "bucket", "node", F.row_number().over(central).alias("nth")), "near_ranked")
+    facts = _within_reach(nodes.join(unsettled.select("node").distinct(), "node"), texts, similarity)
+    central = Window.partitionBy("bucket").orderBy(F.desc(F.col("reach") / F.col("weight")), "node")
+    ranked = staged(unsettled.join(facts, "node").withColumn("nth", F.row_number().over(central)), "near_ranked")
     low, high = 0, LEADERS
     while True:
-        left = staged(_open_buckets(ranked, roots, low).join(facts, "node"), "near_open_buckets")
+        left = staged(_open_buckets(ranked, roots, low), "near_open_buckets")
         if left.isEmpty():
             return roots
         leaders = left.where(F.col("nth").between(low + 1, high)).select(
