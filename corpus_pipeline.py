@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: rejects poor text, removes copies, mixes sources and packs.
 
 Each stage takes ``(spark, docs, folder)``, where ``folder`` holds the corpus tables, and works on all rows that the
-stage before has kept. All but the last return documents with their columns.
+stage before has kept. All but the last return documents with their columns. NULL texts count as empty ones, repeated
+rows as copies, and an empty table passes through as one.
 """
 
 from __future__ import annotations
@@ -35,9 +36,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents' token pieces with their places in training sequences, which follow the order of the mix.
 
-    Files keep no order across tasks, so the documents are sorted into the mix again as they are read.
+    Spark writes a sorted table to numbered files and reads them in any order, so the rows are sorted by their place in
+    the files again.
     """
-    return packing.pack_documents(mixing.mixed(docs), queries.ranks_file())
+    return packing.pack_documents(docs.orderBy("_metadata.file_path", "_metadata.row_index"), queries.ranks_file())
 
 
 STAGES = [
