@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,10 +38,33 @@ def matching_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
             .withColumn("nth", F.row_number().over(once)).where("nth = 1").drop("nth"))
 
 
-def id_range(ids: Column, low: int, high: int, ranges: int) -> Column:
-    """Number of the equal range (0 to ``ranges`` - 1) of ``low``..``high`` that an id lies in; NULL ids lie in -1."""
-    width = (high - low) // ranges + 1
-    return F.coalesce(F.floor((ids - F.lit(low)) / F.lit(width)).cast("long"), F.lit(-1).cast("long"))
+# Borders of id ranges come from about this many ids; a range is one of at most a twentieth as many.
+SAMPLE_IDS = 200_000
+
+
+def in_id_ranges(rows: DataFrame, ids: str, tie: Column, size: int, output: str) -> DataFrame:
+    """Number ranges of ids of about ``size`` rows each from 0 up, and add each row's as column ``output``.
+
+    The borders are ids themselves, of which a hash chooses a bounded sample. So gaps and outlying ids don't matter, and
+    the same table always has the same ranges. Rows with a NULL id come before all others, dealt by falling ``tie``, a
+    64-bit hash.
+    """
+    count, known = rows.agg(F.count("*"), F.count(ids)).first()
+    step = known // SAMPLE_IDS + 1
+    sample = sorted(r[0] for r in rows.where(F.pmod(F.xxhash64(ids), F.lit(step)) == 0).select(ids).where(
+        F.col(ids).isNotNull()).collect())
+    ranges = min(known // size + 1, SAMPLE_IDS // 20)
+    borders = sorted({float(sample[len(sample) * n // ranges]) for n in range(1, ranges)}) if sample else []
+    nulls = (count - known) // size + 1 if count > known else 0
+    share = tie.cast("double") / F.lit(2.0 ** 64) + 0.5
+    late = F.lit(nulls - 1) - F.least(F.floor(share * nulls), F.lit(nulls - 1))
+    if borders:
+        found = Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol="_id", outputCol="_range", handleInvalid="keep")
+        rows = found.transform(rows.withColumn("_id", F.col(ids).cast("double")))
+    else:
+        rows = rows.withColumns({"_id": F.lit(0), "_range": F.lit(0)})
+    return rows.withColumn(output, F.when(F.col(ids).isNull(), late).otherwise(
+        F.col("_range") + nulls).cast("int")).drop("_id", "_range")
 
 
 # --- words of UTF-8 text, over whole Arrow columns -------------------------------------------------------------

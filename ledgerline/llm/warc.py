@@ -1,6 +1,6 @@
 """Deterministic sharded WARC archives of crawled pages.
 
-Records are sorted by page number and dealt to shards of equal number ranges; a shard rolls over to a new file at a
+Records are sorted by page number and dealt to shards of about equally many; a shard rolls over to a new file at a
 compressed size. Headers and digests are made anew from the page, so the same pages always give the same bytes. A file
 is written under a temporary name and renamed when it is complete, and the manifest, committed by Spark once all
 tasks are done, lists the files that count: what a lost executor leaves behind is never read.
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerline.llm.common import id_range, staged
+from ledgerline.llm.common import in_id_ranges, staged
 
 FILE_BYTES = 1 << 30
 SHARD_ROWS = 5_000
@@ -113,12 +113,10 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
     ``folder`` is a URI that driver and executors share and pyarrow can open (file, hdfs, s3, gs). Files are named
     ``<shard>-<number>.warc.gz`` and hold up to about ``file_bytes`` compressed bytes. Returns the manifest: ``file``,
     ``records``, ``bytes``, ``sha256``. An empty table gives an empty manifest. NULL html is an empty payload, a NULL
-    url leaves the header out, and rows without ``page_id`` go to a shard of their own; repeated rows are written as
+    url leaves the header out, and rows without ``page_id`` go to shards of their own; repeated rows are written as
     often as they occur.
     """
     rows = plan_records(pages)
-    low, high, count = pages.agg(F.min("page_id"), F.max("page_id"), F.count("*")).first()
-    shards = count // shard_rows + 1
     store, root = _open(folder)
     store.create_dir(root, recursive=True)
 
@@ -137,8 +135,9 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
             done.append(out.close())
         yield pa.RecordBatch.from_pylist(done, MANIFEST)
 
-    sharded = rows.withColumn("shard", id_range(F.col("page_id"), low or 0, high or 0, shards))
-    ready = sharded.repartition(shards, "shard").sortWithinPartitions("shard", "page_id", "digest", "url")
+    sharded = in_id_ranges(rows, "page_id", F.xxhash64("digest", "url"), shard_rows, "shard")
+    shards = (sharded.agg(F.max("shard")).first()[0] or 0) + 1
+    ready = sharded.repartitionById(shards, "shard").sortWithinPartitions("shard", "page_id", "digest", "url")
     return staged(ready.select("shard", "page_id", "url", "html", "digest", "refers_to").mapInArrow(
         write, from_arrow_schema(MANIFEST)), "archive_manifest")
 

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from ledgerline.llm import (exact_dedup, fingerprints, html_text, licenses, line_dedup, mixing, near_dedup, packing,
                             quality, queries, warc)
+from ledgerline.llm.common import in_id_ranges
 from ledgerline.session import run_folder
 
 SCHEMA = "doc_id long, text string, source string, kept string, node string, key string"
@@ -179,6 +180,37 @@ def test_every_changed_paragraph_of_a_long_text_is_recovered(spark):
         assert row.near == (len(one & other) / len(one | other) if one | other else 1)
 
 
+def test_likeness_comes_from_the_returned_fingerprints(spark, documents):
+    """Against brute force: exact where few paragraphs differ, else an estimate; read back from the text alone."""
+    lines = [f"paragraph {n}" for n in range(3000)]
+    texts = {9: "", 8: "\n".join(lines), 7: "\n".join([*lines[:50], "edit", *lines[50:]]), 6: "\n".join(lines[1000:]),
+             5: "\n".join(lines[1000:2000]), 4: "one line", 3: "one line", 2: "other", 1: ""}
+    made = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for docs in (made, documents):
+        digests = {r.doc_id: set(r.keys) for r in docs.select(
+            "doc_id", fingerprints.paragraph_digests(F.col("text")).alias("keys")).collect()}
+        got = fingerprints.version_fingerprints(docs).withColumn("again", fingerprints.fingerprint_likeness(
+            fingerprints.read(F.col("fingerprint")), fingerprints.read(F.col("edited_fingerprint")))).collect()
+        assert all(r.again == r.near_edited for r in got)
+        order = sorted(digests, reverse=True)
+        after = dict(zip(order, [*order[1:], order[0]]))
+        for r in got:
+            one, other = digests[r.doc_id], digests[after[r.doc_id]]
+            want = len(one & other) / len(one | other) if one | other else 1
+            assert abs(r.near_next - want) < (1e-9 if len(one ^ other) < 15 else 0.35)
+
+
+def test_id_ranges_are_even_whatever_the_ids(spark):
+    ids = [*range(1000), 10**15, -10**15, *[None] * 300]
+    rows = spark.createDataFrame([(n,) for n in ids], "id long").withColumn("tie", F.xxhash64(F.monotonically_increasing_id()))
+    got = in_id_ranges(rows, "id", F.col("tie"), 100, "part").collect()
+    sizes = Counter(r.part for r in got)
+    assert max(sizes.values()) < 200 and set(sizes) == set(range(len(sizes))) and len(sizes) >= 12
+    known = sorted((r.id, r.part) for r in got if r.id is not None)
+    assert [part for _, part in known] == sorted(part for _, part in known)
+    assert max(r.part for r in got if r.id is None) < known[0][1]
+
+
 def test_archives_round_trip(spark):
     long, short = "<p>é</p>" * 20, "x" * 99
     rows = [(3, "http://a/ b\n", long), (2, None, long), (1, "u", short), (4, "u", short), (5, "u", None), (None, "n", long)]
