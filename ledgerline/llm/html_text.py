@@ -26,7 +26,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ledgerline.llm.common import staged
 from ledgerline.llm.line_dedup import site_of
 
-MIN_PAGES = 5
+# Two pages with equal text may as well be two versions of one article.
+MIN_PAGES = 3
 BROADCAST_BYTES = 16 << 20
 
 _TOKEN = re.compile(
@@ -34,6 +35,8 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true)|display\s*:\s*none""", re.IGNORECASE)
 
+_HEADING = re.compile(r"/\+?h[1-6](?:\.[^/]*)?$")
+
 # Elements whose content is not markup and is never shown.
 RAW = frozenset("script style textarea title noscript template iframe noframes noembed xmp".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -142,11 +145,22 @@ def block_key(path: str, text: str) -> int:
 
 
 def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
-    """Text of the slots that hold the article, a line per block, without the blocks whose keys are in ``template``."""
+    """Text of the slots that hold the article, a line per block, without the blocks whose keys are in ``template``.
+
+    A heading belongs to the block after it: one that all pages share, such as "Summary", stays where that block does.
+    """
     tokens, blocks = page_tokens(html)
     article = any("/+" in path for path in tokens)
-    return "\n".join(text for path, text in blocks if "/-" not in path and ("/+" in path or not article)
-                     and not (template and block_key(path, text) in template))
+    kept: list[str] = []
+    before_text = False
+    for path, text in reversed(blocks):
+        if "/-" in path or article and "/+" not in path:
+            continue
+        shared = bool(template) and block_key(path, text) in template
+        before_text = not shared or before_text and _HEADING.search(path) is not None
+        if before_text:
+            kept.append(text)
+    return "\n".join(reversed(kept))
 
 
 # ``block`` is NULL for elements.

@@ -281,6 +281,31 @@ def test_template_text_inside_articles_is_left_out(spark):
     assert got[2] == "Title 2\nstory 2" and got[3] == "Title 3\nstory 3\nShared by some" and got[20] == "Text 0"
 
 
+def test_shared_headings_stay_with_their_text(spark):
+    rows = [(n, f"http://site/{n}", f"<article><h1>Title {n}</h1><h2 class=a>Summary</h2><p>story {n}</p><h3>Notice</h3>"
+             f"<p>Written by hand</p></article>") for n in range(8)]
+    got = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in _rows(got)} == {n: f"Title {n}\nSummary\nstory {n}" for n in range(8)}
+
+
+def test_whole_licenses_match_only_with_their_own_conditions(spark):
+    """Licence texts with optional parts filled in or left out, and made-up changes to their conditions."""
+    mit, bsd, isc = (licenses.TEMPLATES[name][-1] for name in ("mit", "bsd", "isc"))
+
+    def filled(template, optional):
+        text = template if optional else re.sub(r"<<optional>>.*?<</optional>>", " ", template, flags=re.DOTALL)
+        text = re.sub(r"<</?optional>>", " ", text).replace("<<var:12>>", "THE COPYRIGHT HOLDERS")
+        return f"Copyright 2024 A. {' '.join(text.replace('<<var:1>>', '*' if optional else '1.').split())}. Thanks."
+
+    texts = [(n, filled(template, optional)) for n, (template, optional) in enumerate(
+        (template, optional) for template in (mit, bsd, isc) for optional in (True, False))]
+    texts += [(10 + n, text.replace("THE SOFTWARE IS", "It must not be sold. THE SOFTWARE IS").replace(
+        "THIS SOFTWARE IS", "It must not be sold. THIS SOFTWARE IS")) for n, text in texts]
+    got = {r["doc_id"]: r["labels"] for r in _rows(licenses.scan_licenses(
+        spark.createDataFrame(texts, "doc_id long, text string")))}
+    assert got == dict(enumerate(["mit", "mit", "bsd", "bsd", "isc", "isc"])) | {n: "" for n in range(10, 16)}
+
+
 def test_quality_of_held_out_documents(spark, odd, sf001):
     labels = {row.doc_id: row.quality for row in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
     scores = [row for row in queries.document_quality(spark, sf001).collect() if row.held_out and row.doc_id in labels]
