@@ -181,7 +181,7 @@ def test_every_changed_paragraph_of_a_long_text_is_recovered(spark):
 
 
 def test_likeness_comes_from_the_returned_fingerprints(spark, documents):
-    """Against brute force: exact where few paragraphs differ, else an estimate; read back from the text alone."""
+    """Exact against brute force, however many paragraphs differ; read back from the text alone."""
     lines = [f"paragraph {n}" for n in range(3000)]
     texts = {9: "", 8: "\n".join(lines), 7: "\n".join([*lines[:50], "edit", *lines[50:]]), 6: "\n".join(lines[1000:]),
              5: "\n".join(lines[1000:2000]), 4: "one line", 3: "one line", 2: "other", 1: ""}
@@ -197,7 +197,7 @@ def test_likeness_comes_from_the_returned_fingerprints(spark, documents):
         for r in got:
             one, other = digests[r.doc_id], digests[after[r.doc_id]]
             want = len(one & other) / len(one | other) if one | other else 1
-            assert abs(r.near_next - want) < (1e-9 if len(one ^ other) < 15 else 0.35)
+            assert abs(r.near_next - want) < 1e-9
 
 
 def test_id_ranges_are_even_whatever_the_ids(spark):
