@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ledgerline.plans.gold import joined_frame
+from ledgerline.plans.gold import AT_LANDING, joined_frame, with_customer_at_landing
 
 
 def test_transactions_are_joined_without_sorting_them(spark):
@@ -15,3 +15,14 @@ def test_transactions_are_joined_without_sorting_them(spark):
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "Sort" not in plan.replace("SortMergeJoin", "Sort")
     assert joined.count() == 334 + 2 * 333
+
+
+def test_transactions_find_the_version_in_force_without_sorting(spark):
+    txns = spark.createDataFrame([(1, 5), (1, 15), (2, 5), (None, 5)], "customer_id long, landed_at long")
+    versions = spark.createDataFrame([(1, 0, 10), (1, 10, None)], "customer_id long, valid_from long, valid_to long").withColumns(
+        {name: F.lit("x") for name in AT_LANDING})
+    found = with_customer_at_landing(txns, versions)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert {(r.customer_id, r.landed_at, r.customer_valid_from) for r in found.collect()} == {
+        (1, 5, 0), (1, 15, 10), (2, 5, None), (None, 5, None)}
