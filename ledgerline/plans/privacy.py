@@ -34,7 +34,7 @@ def pseudonymised_frame(silver_txns: DataFrame, latest_records: DataFrame, key:
     if len(key) < 16:
         raise ValueError("the secret key needs at least 16 bytes")
     traits = latest_records.select("customer_id", F.year("dob").alias("birth_year"), *TRAITS)
-    return silver_txns.join(traits, "customer_id", "left").select(
+    return silver_txns.join(traits.hint("shuffle_hash"), "customer_id", "left").select(
         keyed_token("customer", F.col("customer_id"), key).alias("customer_token"),
         keyed_token("account", F.col("account_id"), key).alias("account_token"),
         "account_type", "balance", "txn_date", "txn_type", "txn_amount", "txn_channel", "birth_year", *TRAITS)

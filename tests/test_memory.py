@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ledgerline.plans.gold import AT_LANDING, joined_frame, with_customer_at_landing
+from ledgerline.plans.privacy import TRAITS, pseudonymised_frame
 
 
 def test_transactions_are_joined_without_sorting_them(spark):
@@ -26,3 +27,15 @@ def test_transactions_find_the_version_in_force_without_sorting(spark):
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
     assert {(r.customer_id, r.landed_at, r.customer_valid_from) for r in found.collect()} == {
         (1, 5, 0), (1, 15, 10), (2, 5, None), (None, 5, None)}
+
+
+def test_pseudonyms_are_given_without_sorting_the_transactions(spark):
+    names = ["account_type", "balance", "txn_date", "txn_type", "txn_amount", "txn_channel"]
+    txns = spark.range(4).select(F.col("id").alias("customer_id"), F.col("id").alias("account_id"), *[F.lit("x").alias(n) for n in names])
+    traits = spark.range(2).select(F.col("id").alias("customer_id"), F.lit("2000-01-01").cast("date").alias("dob"),
+                                   *[F.lit("y").alias(n) for n in TRAITS])
+    # The key is made up for the test.
+    made = pseudonymised_frame(txns, traits, b"made up for a test")
+    plan = made._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert sorted(r.birth_year or 0 for r in made.collect()) == [0, 0, 2000, 2000]
