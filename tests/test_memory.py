@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans.gold import AT_LANDING, joined_frame, with_customer_at_landing
 from ledgerline.plans.privacy import TRAITS, pseudonymised_frame
+from ledgerline.streaming.keyed import kept_on_disk
 
 
 def test_transactions_are_joined_without_sorting_them(spark):
@@ -39,3 +40,13 @@ def test_pseudonyms_are_given_without_sorting_the_transactions(spark):
     plan = made._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
     assert sorted(r.birth_year or 0 for r in made.collect()) == [0, 0, 2000, 2000]
+
+
+def test_a_batch_is_kept_on_disk_and_once(spark):
+    batch = spark.range(10).withColumn("n", F.rand())
+    with kept_on_disk(batch) as outer:
+        assert outer.storageLevel.useDisk and not outer.storageLevel.useMemory
+        with kept_on_disk(outer) as inner:
+            assert inner.collect() == outer.collect()
+        assert outer.storageLevel.useDisk
+    assert not batch.storageLevel.useDisk
