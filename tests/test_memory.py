@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ledgerline.plans.gold import AT_LANDING, joined_frame, with_customer_at_landing
+from ledgerline.plans.history import (
+    _transaction_changes,
+    txn_current_frame,
+    txn_history_by_landing_frame,
+    txn_history_frame,
+)
 from ledgerline.plans.privacy import TRAITS, pseudonymised_frame
 from ledgerline.streaming.keyed import kept_on_disk
 
@@ -50,3 +56,16 @@ def test_a_batch_is_kept_on_disk_and_once(spark):
             assert inner.collect() == outer.collect()
         assert outer.storageLevel.useDisk
     assert not batch.storageLevel.useDisk
+
+
+def stages_that_rank(df):
+    """The sides of a plan's exchanges, from its result down to its scan."""
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    return plan.split("Exchange ")
+
+
+def test_ranking_sorts_dealt_rows_and_not_those_of_a_scan(spark, sf0001):
+    changes = _transaction_changes(spark, sf0001)
+    for frame in (txn_current_frame, txn_history_frame, txn_history_by_landing_frame):
+        scan = stages_that_rank(frame(changes))[-1]
+        assert "FileScan" in scan and "Sort" not in scan
