@@ -12,6 +12,8 @@ from ledgerline.plans.history import (
     txn_history_frame,
 )
 from ledgerline.plans.privacy import TRAITS, pseudonymised_frame
+from ledgerline.sources.tables import TXN_FEED, read_table
+from ledgerline.streaming.dedup import first_landing
 from ledgerline.streaming.keyed import kept_on_disk
 
 
@@ -69,3 +71,9 @@ def test_ranking_sorts_dealt_rows_and_not_those_of_a_scan(spark, sf0001):
     for frame in (txn_current_frame, txn_history_frame, txn_history_by_landing_frame):
         scan = stages_that_rank(frame(changes))[-1]
         assert "FileScan" in scan and "Sort" not in scan
+
+
+def test_rows_are_dealt_before_they_are_compared_with_those_seen(spark, sf0001):
+    feed = read_table(spark, sf0001, TXN_FEED)
+    scan = stages_that_rank(first_landing(feed, ["account_id", "txn_date"], ["landed_at", "source_file"]))[-1]
+    assert "FileScan" in scan and "Aggregate" not in scan and "Sort" not in scan
