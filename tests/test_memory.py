@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 from ledgerline.plans.gold import AT_LANDING, joined_frame, with_customer_at_landing
 from ledgerline.plans.history import (
     _transaction_changes,
+    merged_txn_history,
     txn_current_frame,
     txn_history_by_landing_frame,
     txn_history_frame,
 )
 from ledgerline.plans.privacy import TRAITS, pseudonymised_frame
+from ledgerline.plans.silver import silver_transactions_batch
+from ledgerline.session import run_folder
 from ledgerline.sources.tables import TXN_FEED, read_table
 from ledgerline.streaming.dedup import first_landing
 from ledgerline.streaming.keyed import kept_on_disk
@@ -73,6 +76,18 @@ def test_ranking_sorts_dealt_rows_and_not_those_of_a_scan(spark, sf0001):
         assert "FileScan" in scan and "Sort" not in scan
 
 
+def test_merged_history_brings_customers_together_once(spark, sf0001):
+    silver = silver_transactions_batch(spark, sf0001)
+    early = F.col("txn_id") % 2 == 0
+    versions = txn_history_frame(silver.where(early))
+    path = f"{run_folder(spark, 'merged_history')}/versions"
+    versions.write.parquet(path)
+    merged = merged_txn_history(spark.read.parquet(path), silver.where(~early | early.isNull()))
+    # One exchange reduces the new rows, one brings them to the stored versions.
+    assert len(stages_that_rank(merged)) == 3
+    assert sorted(map(str, merged.collect())) == sorted(map(str, txn_history_frame(silver).collect()))
+
+
 def test_rows_are_dealt_before_they_are_compared_with_those_seen(spark, sf0001):
     feed = read_table(spark, sf0001, TXN_FEED)
     scan = stages_that_rank(first_landing(feed, ["account_id", "txn_date"], ["landed_at", "source_file"]))[-1]
