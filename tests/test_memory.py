@@ -12,6 +12,7 @@ from ledgerline.plans.history import (
     txn_history_by_landing_frame,
     txn_history_frame,
 )
+from ledgerline.plans.pipeline import _dealt_by_bucket
 from ledgerline.plans.privacy import TRAITS, pseudonymised_frame
 from ledgerline.plans.silver import silver_transactions_batch
 from ledgerline.session import run_folder
@@ -92,3 +93,12 @@ def test_rows_are_dealt_before_they_are_compared_with_those_seen(spark, sf0001):
     feed = read_table(spark, sf0001, TXN_FEED)
     scan = stages_that_rank(first_landing(feed, ["account_id", "txn_date"], ["landed_at", "source_file"]))[-1]
     assert "FileScan" in scan and "Aggregate" not in scan and "Sort" not in scan
+
+
+def test_rows_are_dealt_before_a_writer_sorts_them_by_bucket(spark, sf0001):
+    path = f"{run_folder(spark, 'dealt')}/rows"
+    dealt = _dealt_by_bucket(silver_transactions_batch(spark, sf0001), 4)
+    scan = stages_that_rank(dealt.sortWithinPartitions("key_bucket"))[-1]
+    assert "FileScan" in scan and "Sort" not in scan
+    dealt.write.partitionBy("key_bucket").parquet(path)
+    assert spark.read.parquet(path).count() == read_table(spark, sf0001, TXN_FEED).count()
