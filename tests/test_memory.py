@@ -12,7 +12,7 @@ from ledgerline.plans.history import (
     txn_history_by_landing_frame,
     txn_history_frame,
 )
-from ledgerline.plans.pipeline import _dealt_by_bucket
+from ledgerline.plans.pipeline import _dealt_by_bucket, _dealt_changes
 from ledgerline.plans.privacy import TRAITS, pseudonymised_frame
 from ledgerline.plans.silver import silver_transactions_batch
 from ledgerline.session import run_folder
@@ -102,3 +102,11 @@ def test_rows_are_dealt_before_a_writer_sorts_them_by_bucket(spark, sf0001):
     assert "FileScan" in scan and "Sort" not in scan
     dealt.write.partitionBy("key_bucket").parquet(path)
     assert spark.read.parquet(path).count() == read_table(spark, sf0001, TXN_FEED).count()
+
+
+def test_rows_of_one_customer_go_to_several_tasks(spark):
+    batch = spark.range(1000).select(F.lit(1).alias("customer_id"), F.col("id").alias("txn_id"), F.lit(0).alias("key_bucket"))
+    # A kept batch stays in the parts it was shuffled into.
+    with kept_on_disk(_dealt_changes(batch)) as dealt:
+        parts = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+        assert dealt.columns == ["customer_id", "txn_id"] and sum(parts) == 1000 and len(parts) > 1
